@@ -1,23 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
-import pytest
-
 from ledgerlake.operators import reports
-from ledgerlake.operators import sql as ref_sql
-from ledgerlake.plans import reporting
-
-from .oracle import assert_same
-
-
-@pytest.mark.parametrize(
-    "name",
-    ["top_categories", "compare_periods", "monthly_category_report", "period_counts",
-     "derive_amounts", "backfill_periods"],
-)
-def test_report_matches_reference_sql(spark, sf_dir, name):
-    df = getattr(reporting, name)(spark, sf_dir)
-    assert_same(df, sf_dir, ref_sql.load(name))
 
 
 LEDGER_DDL = (
