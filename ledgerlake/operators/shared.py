@@ -95,3 +95,42 @@ def shared_balances_all_years(split: DataFrame, as_of: dt.date) -> DataFrame:
         F.coalesce("a_paid", zero).alias("a_paid"),
         F.coalesce("b_paid", zero).alias("b_paid"),
     )
+
+
+MIRROR_COLUMNS = (
+    "id", "ledger_id", "history_id", "paid_by", "owed_by", "amount", "monthly_amount", "share_ratio",
+    "share_a", "share_b", "balance", "entry_date", "merchant", "category", "subcategory", "entry_text",
+    "settled", "settled_at", "is_manual", "is_payment", "is_ignored", "created_at",
+)
+
+
+def mirror_values(rows: DataFrame, paid_by=None) -> DataFrame:
+    """Shared-row values of ledger rows (id, amount, monthly_amount,
+    share_ratio, entry_date, merchant, category, sub_category, entry_text):
+    m = monthly amount or amount, r = ratio with NULL or 0 as 1, shares and
+    the balance by ``paid_by`` (default party A)."""
+    payer = paid_by if paid_by is not None else F.lit(PARTY_A)
+    m = F.coalesce(F.col("monthly_amount"), F.col("amount")).cast(money.MONEY)
+    r = money.effective_ratio("share_ratio")
+    share_a, share_b, balance = money.split_shares(m, r, payer)
+    return rows.select(
+        F.col("id").alias("history_id"), "ledger_id",
+        payer.alias("paid_by"),
+        F.col("amount").cast(money.MONEY).alias("amount"),
+        m.alias("monthly_amount"), r.alias("share_ratio"),
+        share_a.alias("share_a"), share_b.alias("share_b"), balance.alias("balance"),
+        "entry_date", "merchant", "category", F.col("sub_category").alias("subcategory"), "entry_text",
+    )
+
+
+def new_mirrors(rows: DataFrame, scope: dt.date, created_at: dt.datetime) -> DataFrame:
+    """Mirrors for shared ledger rows (shared_expense 'Y') dated on or after
+    ``scope``; ``id`` is left for the caller to assign."""
+    eligible = rows.where((F.col("shared_expense") == "Y") & (F.col("entry_date") >= F.lit(scope)))
+    return mirror_values(eligible).select(
+        "*",
+        F.lit(PARTY_B).alias("owed_by"),
+        F.lit(False).alias("settled"), F.lit(None).cast("timestamp").alias("settled_at"),
+        F.lit(False).alias("is_manual"), F.lit(False).alias("is_payment"), F.lit(False).alias("is_ignored"),
+        F.lit(created_at).cast("timestamp").alias("created_at"),
+    )
