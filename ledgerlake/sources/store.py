@@ -21,12 +21,31 @@ from pyspark.sql import DataFrame, SparkSession
 from .tables import table_path
 
 
+def _ledger_month():
+    from ..functions import periods
+
+    return periods.period_month(periods.effective_period("time_period", "entry_date"))
+
+
+# Written tables laid out by a derived column: the ledger by the first day
+# of each row's effective month, so period reports can prune files.
+DEFAULT_LAYOUT = {"ledger_entries": ("period_month", _ledger_month)}
+
+
 class TableStore:
-    def __init__(self, spark: SparkSession, source: str, root: str, partition_by: dict[str, list[str]] | None = None):
+    def __init__(self, spark: SparkSession, source: str, root: str, layout: dict | None = None):
         self.spark = spark
         self.source = source
         self.root = root.rstrip("/")
-        self.partition_by = partition_by or {}
+        self.layout = DEFAULT_LAYOUT if layout is None else layout
+
+    def _laid_out(self, name: str, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        if name not in self.layout:
+            return rows, []
+        col, make = self.layout[name]
+        if col not in rows.columns:
+            rows = rows.withColumn(col, make())
+        return rows, [col]
 
     # -- file system -------------------------------------------------------
     def _fs(self, path: str):
@@ -55,6 +74,7 @@ class TableStore:
         v = self._latest_snapshot(name)
         base = f"{self.root}/{name}/v{v}" if v else table_path(self.source, name)
         df = self.spark.read.parquet(base)
+        df = df.select(*[c for c in df.columns if c not in self._layout_cols(name)])
         appended = f"{self.root}/{name}/appended-v{v}"
         if self._has_data(appended):
             extra = self.spark.read.parquet(appended)
@@ -63,19 +83,27 @@ class TableStore:
 
     # -- writing -----------------------------------------------------------
     def append(self, name: str, rows: DataFrame) -> None:
-        current_cols = self.read(name).columns
+        """Append rows; columns the table lacks are dropped."""
+        current_cols = [c for c in self.read(name).columns if c not in self._layout_cols(name)]
         v = self._latest_snapshot(name)
-        writer = rows.select(*current_cols).write.mode("append")
+        laid, parts = self._laid_out(name, rows.select(*current_cols, *[c for c in rows.columns if c in self._layout_cols(name)]))
+        writer = laid.write.mode("append")
+        if parts:
+            writer = writer.partitionBy(*parts)
         writer.parquet(f"{self.root}/{name}/appended-v{v}")
 
     def replace(self, name: str, rows: DataFrame) -> None:
+        """Write a complete new version of the table."""
         v = self._latest_snapshot(name) + 1
-        writer = rows.write.mode("errorifexists")
-        cols = self.partition_by.get(name)
-        if cols:
-            writer = writer.partitionBy(*cols)
+        laid, parts = self._laid_out(name, rows)
+        writer = laid.write.mode("errorifexists")
+        if parts:
+            writer = writer.partitionBy(*parts)
         writer.parquet(f"{self.root}/{name}/v{v}")
 
+    def _layout_cols(self, name: str) -> list[str]:
+        return [self.layout[name][0]] if name in self.layout else []
+
     def max_id(self, name: str, column: str = "id") -> int:
         from pyspark.sql import functions as F
 
