@@ -86,11 +86,14 @@ MERCHANT_STOPWORDS = (
 
 def merchant_key(entry_clean, stopwords=MERCHANT_STOPWORDS) -> Column:
     """First token of a cleaned text longer than one character and not a
-    stopword, else 'unknown'."""
-    stop = F.array(*[F.lit(w) for w in stopwords])
-    tokens = F.split(col_of(entry_clean), " ")
-    keep = F.filter(tokens, lambda t: (F.length(t) > 1) & ~F.array_contains(stop, t))
-    return F.coalesce(F.get(keep, 0), F.lit("unknown"))
+    stopword, else 'unknown'.
+
+    Cleaned texts hold only a-z and single spaces, so one regular
+    expression finds that token: the leftmost run of two or more letters
+    that does not spell a stopword on its own."""
+    pattern = "(?<![a-z])(?!(?:" + "|".join(stopwords) + ")(?![a-z]))([a-z]{2,})"
+    found = F.regexp_extract(col_of(entry_clean), pattern, 1)
+    return F.when(found == "", F.lit("unknown")).otherwise(found)
 
 
 def truthy(c) -> Column:

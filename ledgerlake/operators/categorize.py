@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import text as T
+from ..session import shared_dir
 from .ordinal import ordinal_within
 
 MAX_INLINE_RULES = 5000
@@ -152,10 +153,30 @@ class RuleSet:
         return self._ranked
 
     def winner(self, text_col) -> Column:
-        """Struct of the winning rule for a cleaned text, NULL if none."""
-        arr = _rule_literal(self.ranked)
+        """Struct of the winning rule for a cleaned text, NULL if none.
+
+        Rules are ranked on the driver, so the winner is the first rule
+        whose keyword the text contains: a CASE chain of ``contains`` tests
+        (compiled, and stopping at the first hit) picks its index."""
+        ranked = self.ranked
+        if not ranked:
+            return F.lit(None).cast(_RULE_STRUCT)
         txt = T.col_of(text_col)
-        return F.get(F.filter(arr, lambda r: txt.contains(r["ck"])), 0)
+        idx = None
+        for i, rule in enumerate(ranked):
+            hit = txt.contains(F.lit(rule[0]))
+            idx = F.when(hit, F.lit(i)) if idx is None else idx.when(hit, F.lit(i))
+        return F.get(_rule_literal(ranked), idx)
+
+    def any_match(self, text_col) -> Column:
+        """True when some rule's cleaned keyword occurs in the text.
+
+        One alternation regex (cleaned keywords hold only a-z and spaces),
+        cheap enough to sit in a filter."""
+        keys = sorted({r[0] for r in self.ranked}, key=lambda k: (-len(k), k))
+        if not keys:
+            return F.lit(False)
+        return F.coalesce(T.col_of(text_col).rlike("(?:" + "|".join(keys) + ")"), F.lit(False))
 
     def with_winner(self, df: DataFrame, text_col: str, name: str = "_rule") -> DataFrame:
         if self.inline:
@@ -318,6 +339,10 @@ def categorize(
         F.lit("none").alias("src"), F.lit(0.0).alias("conf"),
     )
     if model is not None:
+        # Materialize once: both branches below read it, and a filter on the
+        # prediction would otherwise re-evaluate the rule match.
+        shared_dir(df.sparkSession)
+        df = df.checkpoint()
         decided = df.where(F.col("_pred").isNotNull())
         open_rows = model.predict(df.where(F.col("_pred").isNull()), text_col="text_combined", amount_col=amount_col)
         open_rows = open_rows.withColumn(
@@ -345,18 +370,17 @@ def categorize(
 # ---------------------------------------------------------------------------
 
 
-def _ledger_with_rule(ledger: DataFrame, rules: RuleSet) -> DataFrame:
-    keyed = ledger.withColumn("entry_clean", T.clean_text("entry_text")).withColumn(
+def _ledger_keys(ledger: DataFrame) -> DataFrame:
+    return ledger.withColumn("entry_clean", T.clean_text("entry_text")).withColumn(
         "merchant_key", T.merchant_key("entry_clean")
     )
-    return rules.with_winner(keyed, "entry_clean")
 
 
 def unidentified_entries(ledger: DataFrame, rules: RuleSet) -> DataFrame:
-    df = _ledger_with_rule(ledger, rules)
+    df = _ledger_keys(ledger)
     reason = (
         F.when(F.col("merchant_key") == "unknown", F.lit("merchant_unknown"))
-        .when(F.col("_rule").isNull(), F.lit("no_rule_match"))
+        .when(~rules.any_match("entry_clean"), F.lit("no_rule_match"))
     )
     return df.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "id", "ledger_id", "entry_text", "entry_clean", "merchant_key", "amount", "entry_date", "reason"
@@ -364,8 +388,8 @@ def unidentified_entries(ledger: DataFrame, rules: RuleSet) -> DataFrame:
 
 
 def rule_failures(ledger: DataFrame, rules: RuleSet) -> DataFrame:
-    df = _ledger_with_rule(ledger, rules)
-    return df.where(F.col("_rule").isNull()).select(
+    df = _ledger_keys(ledger)
+    return df.where(~rules.any_match("entry_clean")).select(
         "id", "ledger_id", "entry_text", "entry_clean", "merchant_key", "merchant", "category",
         "sub_category", "spend_type", "amount", "entry_date",
     )
