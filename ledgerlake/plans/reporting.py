@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import reports
+from ..session import scratch_path
+from ..sources.store import TableStore
 from ..sources.tables import read_table
 from . import defaults
 
@@ -44,8 +46,14 @@ def history_page(
     return reports.history_page(_ledger(spark, folder), period, page, size)
 
 
-def backfill_periods(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.backfill_periods(_ledger(spark, folder))
+def backfill_periods(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Fill blank periods and write the ledger back (a new version in the
+    store, laid out by effective month); returns the per-row periods."""
+    store = TableStore(spark, folder, root or scratch_path(spark, "periods-store"))
+    ledger = store.read("ledger_entries")
+    filled = reports.with_filled_periods(ledger).drop("period_month")
+    store.replace("ledger_entries", filled)
+    return reports.backfill_periods(ledger)
 
 
 def derive_amounts(spark: SparkSession, folder: str) -> DataFrame:

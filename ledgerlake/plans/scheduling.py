@@ -19,8 +19,16 @@ def recurring_stats(spark: SparkSession, folder: str) -> DataFrame:
     return Rc.recurring_stats(read_table(spark, folder, "recurring_defs"))
 
 
-def generate_recurring(spark: SparkSession, folder: str, as_of: dt.datetime = defaults.AS_OF) -> DataFrame:
-    return Rc.generate_recurring(read_table(spark, folder, "recurring_defs"), as_of.date())
+def generate_recurring(spark: SparkSession, folder: str, root: str | None = None,
+                       as_of: dt.datetime = defaults.AS_OF) -> DataFrame:
+    """Generate the month's rows into a store (ledger rows, shared mirrors,
+    last_generated) and return them, one per definition."""
+    from ..session import scratch_path
+    from ..sources.store import TableStore
+
+    store = TableStore(spark, folder, root or scratch_path(spark, "recurring-store"))
+    rows = generate_into(store, as_of.date())
+    return rows.select(*Rc.generate_recurring(read_table(spark, folder, "recurring_defs"), as_of.date()).columns)
 
 
 def generate_into(store, as_of_date: dt.date, scope: dt.date = defaults.SHARED_SCOPE_DATE) -> DataFrame:
