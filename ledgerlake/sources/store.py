@@ -59,6 +59,10 @@ class TableStore:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
+    def _exists_path(self, path: str) -> bool:
+        fs, p = self._fs(path)
+        return fs.exists(p)
+
     def _has_data(self, path: str) -> bool:
         fs, p = self._fs(path)
         if not fs.exists(p):
@@ -73,6 +77,8 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         v = self._latest_snapshot(name)
         base = f"{self.root}/{name}/v{v}" if v else table_path(self.source, name)
+        if not v and not self._exists_path(base):
+            return self.spark.read.parquet(f"{self.root}/{name}/appended-v0")
         df = self.spark.read.parquet(base)
         df = df.select(*[c for c in df.columns if c not in self._layout_cols(name)])
         appended = f"{self.root}/{name}/appended-v{v}"
@@ -81,6 +87,23 @@ class TableStore:
             df = df.unionByName(extra.select(*df.columns))
         return df
 
+    def exists(self, name: str) -> bool:
+        fs, p = self._fs(table_path(self.source, name))
+        return fs.exists(p) or bool(self._children(f"{self.root}/{name}"))
+
+    def read_or_empty(self, name: str, schema: str) -> DataFrame:
+        """The table, or an empty frame of ``schema`` if it was never written."""
+        if self.exists(name):
+            return self.read(name)
+        return self.spark.createDataFrame([], schema)
+
+    def append_new(self, name: str, rows: DataFrame) -> None:
+        """Append to a table that may not exist yet (state tables)."""
+        if self.exists(name):
+            self.append(name, rows)
+        else:
+            rows.write.mode("append").parquet(f"{self.root}/{name}/appended-v0")
+
     # -- writing -----------------------------------------------------------
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows; columns the table lacks are dropped."""

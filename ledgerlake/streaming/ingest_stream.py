@@ -18,7 +18,9 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..operators import ingest as I
 from ..plans import defaults
 from ..plans.ingesting import TXN_COLUMNS, ingest_into
 from ..session import scratch_path
@@ -37,6 +39,57 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+ACCEPTED = "stream_accepted"
+ACCEPTED_SCHEMA = "message_id string, ledger_id bigint, received_at timestamp"
+
+
+def settle_arrival_order(store: TableStore, results: DataFrame, as_of: dt.datetime) -> None:
+    """Keep the outcome equal to handling messages in (received time,
+    message id) order whatever the micro-batch boundaries.
+
+    A message judged a duplicate of a transaction that an earlier
+    micro-batch accepted, but received before it, is the true winner: the
+    later one is removed from the transactions, the earlier one stored in
+    its place, and both get a message-log write.  Accepted messages are
+    remembered in a small state table (id and receive time only)."""
+    spark = store.spark
+    accepted = store.read_or_empty(ACCEPTED, ACCEPTED_SCHEMA)
+    dups = results.where(F.col("reason").startswith("duplicate of ")).withColumn(
+        "dup_of", F.expr("substring(reason, 14)"))
+    earlier = dups.alias("d").join(accepted.alias("a"), F.col("d.dup_of") == F.col("a.message_id")).where(
+        F.struct(F.col("d.received_at"), F.col("d.message_id")) < F.struct(F.col("a.received_at"), F.col("a.message_id"))
+    )
+    swaps = earlier.groupBy(F.col("a.message_id").alias("loser")).agg(
+        F.min_by(F.col("d.message_id"), F.struct(F.col("d.received_at"), F.col("d.message_id"))).alias("winner")
+    )
+    path = scratch_path(spark, "stream-swaps")
+    swaps.write.parquet(path)
+    swaps = spark.read.parquet(path)
+    if not swaps.isEmpty():
+        txns = store.read("bank_txns")
+        kept = txns.join(swaps.select(F.col("loser").alias("message_id")), "message_id", "left_anti")
+        winners = results.join(swaps.select(F.col("winner").alias("message_id"), "loser"), "message_id")
+        fresh = I.append_rows(kept, winners.select("message_id", "ledger_id", *I.TXN_FIELDS),
+                              store.max_id("bank_txns"), as_of)
+        rewritten = kept.unionByName(fresh.select(*kept.columns))
+        tmp = scratch_path(spark, "stream-txns")
+        rewritten.write.parquet(tmp)
+        store.replace("bank_txns", spark.read.parquet(tmp))
+        log_rows = winners.select(
+            "message_id", "ledger_id", F.lit(as_of).cast("timestamp").alias("processed_at"),
+            F.lit("success").alias("status"), F.lit(None).cast("string").alias("notes"),
+        ).unionByName(winners.select(
+            F.col("loser").alias("message_id"), "ledger_id", F.lit(as_of).cast("timestamp").alias("processed_at"),
+            F.lit("skipped").alias("status"), F.concat(F.lit("duplicate of "), F.col("message_id")).alias("notes"),
+        ))
+        store.append("mail_log", log_rows)
+        newly = winners.select("message_id", "ledger_id", "received_at")
+    else:
+        newly = spark.createDataFrame([], ACCEPTED_SCHEMA)
+    ok = results.where(F.col("status") == "success").select("message_id", "ledger_id", "received_at")
+    store.append_new(ACCEPTED, ok.unionByName(newly))
+
+
 def start_ingest_stream(
     store: TableStore,
     checkpoint: str,
@@ -56,7 +109,8 @@ def start_ingest_stream(
     )
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        ingest_into(store, senders, None, as_of, bank, zone, mail=batch)
+        results = ingest_into(store, senders, None, as_of, bank, zone, mail=batch)
+        settle_arrival_order(store, results, as_of)
 
     writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

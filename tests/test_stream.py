@@ -50,3 +50,35 @@ def test_stream_restart_equals_batch(spark, tiny_dir):
     assert _ids(batch_store) == after_second
     new_log = store.read("mail_log").subtract(spark.read.parquet(os.path.join(src, "mail_log.parquet")))
     assert new_log.groupBy("message_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_stream_out_of_order_files_equal_batch(spark, tiny_dir):
+    """The later half of the mail arrives first; the result must not depend
+    on it."""
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    for t in ("bank_txns", "mail_log"):
+        shutil.copy(os.path.join(tiny_dir, f"{t}.parquet"), os.path.join(src, f"{t}.parquet"))
+    mail = spark.read.parquet(os.path.join(tiny_dir, "mail_messages.parquet"))
+    # Made-up re-sent copies: every message again under a new id, received a minute earlier.
+    shifted = mail.withColumn("id", F.concat(F.lit("early"), F.col("id"))).withColumn(
+        "internalDate", (F.col("internalDate").try_cast("bigint") - 60000).cast("string"))
+    staging = tempfile.mkdtemp(prefix="stream-parts-")
+    mail.coalesce(1).write.parquet(f"{staging}/late")
+    shifted.coalesce(1).write.parquet(f"{staging}/early")
+    inbox = os.path.join(src, "mail_messages.parquet")
+    os.makedirs(inbox)
+
+    def arrive(part, name):
+        f = [p for p in os.listdir(f"{staging}/{part}") if p.endswith(".parquet")][0]
+        shutil.copy(f"{staging}/{part}/{f}", os.path.join(inbox, name))
+
+    root = tempfile.mkdtemp(prefix="stream-store-")
+    ckpt = os.path.join(root, "_checkpoint")
+    arrive("late", "part-1.parquet")
+    start_ingest_stream(TableStore(spark, src, root), ckpt).awaitTermination()
+    arrive("early", "part-2.parquet")
+    start_ingest_stream(TableStore(spark, src, root), ckpt).awaitTermination()
+    streamed = _ids(TableStore(spark, src, root))
+    batch_store = TableStore(spark, src, tempfile.mkdtemp(prefix="batch-store-"))
+    ingest_into(batch_store, defaults.ALERT_SENDERS, None, defaults.AS_OF, defaults.BANK_NAME, defaults.BANK_ZONE)
+    assert streamed == _ids(batch_store)
