@@ -69,11 +69,13 @@ def cadence(key: str = "cadence", body: str = "body") -> Column:
     return text_or(key, "O", body)
 
 
-def divisor(key: str = "divide_by", body: str = "body") -> Column:
-    """int(value or 1), at least 1."""
+def divisor(key: str = "divide_by", body: str = "body", at_least_one: bool = True) -> Column:
+    """int(value or 1): a missing, null or zero divisor is 1; with
+    ``at_least_one`` negatives become 1 too."""
     n = number(key, body)
     n = F.when(n.isNull() | (n == 0), F.lit(1.0)).otherwise(n)
-    return F.greatest(F.lit(1), F.floor(n).cast("int")).cast("int")
+    whole = F.when(n >= 0, F.floor(n)).otherwise(F.ceil(n)).cast("int")
+    return (F.greatest(F.lit(1), whole) if at_least_one else whole).cast("int")
 
 
 def ratio(key: str = "share_ratio", body: str = "body") -> Column:

@@ -41,7 +41,7 @@ def item_edits(items: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
         strip_ws(F.coalesce(Q.field("subcategory"), F.lit(""))).alias("e_subcategory"),
         strip_ws(F.coalesce(Q.field("type"), F.lit(""))).alias("e_type"),
         F.when(Q.field("amount").isNotNull(), Q.money_of(Q.number("amount"))).alias("e_amount"),
-        Q.cadence().alias("e_cadence"), Q.divisor().alias("e_divide_by"),
+        Q.cadence().alias("e_cadence"), Q.divisor(at_least_one=False).alias("e_divide_by"),
         Q.shared_flag().alias("e_shared_expense"), Q.ratio().alias("e_share_ratio"),
         F.lit(True).alias("_edited"),
     )
