@@ -151,3 +151,12 @@ def append_transactions(spark: SparkSession, folder: str, root: str | None = Non
 
 def upsert_message_log(spark: SparkSession, folder: str) -> DataFrame:
     return I.upsert_message_log(read_table(spark, folder, "mail_log"))
+
+
+def run_report_lines(spark: SparkSession, folder: str, senders: Sequence[str] = defaults.ALERT_SENDERS,
+                     start: dt.datetime = defaults.INGEST_START, as_of: dt.datetime = defaults.AS_OF,
+                     bank: str = defaults.BANK_NAME, zone: str = defaults.BANK_ZONE) -> DataFrame:
+    """One printable detail line per message of the run, times at the bank's zone."""
+    res = outcomes_for(_mail(spark, folder), read_table(spark, folder, "mail_log"),
+                       read_table(spark, folder, "bank_txns"), senders, start, as_of, bank, zone)
+    return I.report_lines(res, zone)
