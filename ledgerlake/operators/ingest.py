@@ -141,12 +141,16 @@ def dedupe(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     return ref_out.select(*cols).unionByName(comp_out.select(*cols)).unionByName(none_out.select(*cols))
 
 
-def outcomes(messages: DataFrame, log: DataFrame, stored: DataFrame) -> DataFrame:
+def outcomes(messages: DataFrame, log: DataFrame | None, stored: DataFrame) -> DataFrame:
     """One outcome per compact message (see ``compact_messages``): status,
-    reason and snippet, plus the parsed transaction fields."""
-    flagged = messages.join(logged_ids(log), "id", "left").withColumn(
-        "already", F.coalesce("_logged", F.lit(False))
-    ).drop("_logged")
+    reason and snippet, plus the parsed transaction fields.  ``log`` may be
+    None when the messages are known to be unlogged."""
+    if log is None:
+        flagged = messages.withColumn("already", F.lit(False))
+    else:
+        flagged = messages.join(logged_ids(log), "id", "left").withColumn(
+            "already", F.coalesce("_logged", F.lit(False))
+        ).drop("_logged")
     ok = ~F.col("already") & F.col("parsed").isNotNull() & F.coalesce(F.col("parsed.valid"), F.lit(False))
     flat = flagged.select(
         F.col("id").alias("message_id"), "ledger_id", "received_at", "already", "blank", "snippet",

@@ -86,8 +86,23 @@ def listed_messages(mail: DataFrame, senders: Sequence[str], start: dt.datetime
 
 
 def outcomes_for(mail, log, txns, senders, start, as_of, bank, zone) -> DataFrame:
-    msgs = I.compact_messages(listed_messages(mail, senders, start, as_of), as_of, bank, zone)
-    return I.outcomes(msgs, log, txns)
+    """Outcomes of the listed messages.  Messages already in the log are
+    split off before any decoding (they are only marked skipped), so only
+    new mail is parsed."""
+    rows = listed_messages(mail, senders, start, as_of)
+    logged = I.logged_ids(log).select("id")
+    seen = rows.join(logged, "id", "left_semi").select(
+        "id", "ledger_id", A.received_at("internalDate", as_of).alias("received_at")
+    ).dropDuplicates(["id"])
+    fresh = rows.join(logged, "id", "left_anti")
+    judged = I.outcomes(I.compact_messages(fresh, as_of, bank, zone), None, txns)
+    skipped = seen.select(
+        F.col("id").alias("message_id"), "ledger_id", "received_at",
+        F.lit("skipped").alias("status"), F.lit("already processed").alias("reason"),
+        F.lit(None).cast("string").alias("snippet"),
+        *[F.lit(None).cast(judged.schema[c].dataType).alias(c) for c in I.TXN_FIELDS],
+    )
+    return judged.unionByName(skipped)
 
 
 def ingest_outcomes(spark: SparkSession, folder: str, senders: Sequence[str] = defaults.ALERT_SENDERS,
