@@ -10,7 +10,10 @@ has at most partitions + groups rows; the join back is left to adaptive
 execution, which broadcasts it when its measured size allows.
 
 The order must be total (end with a unique column) so that a recomputed
-partition numbers its rows the same way.
+partition numbers its rows the same way.  The range-partitioned rows are
+written once to the shared folder and both branches read that copy:
+range bounds come from sampling, and two evaluations of a shuffled input
+could otherwise sample different bounds.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
+
 
 def _sort_key(c) -> Column:
     return F.col(c).asc() if isinstance(c, str) else c
@@ -44,6 +49,9 @@ def ordinal_within(
         # Position inside the sorted partition; the low 33 bits of the id.
         .withColumn("_pos", F.monotonically_increasing_id())
     )
+    path = scratch_path(spark, "ordinal")
+    ranged.write.parquet(path)
+    ranged = spark.read.parquet(path)
     starts = ranged.groupBy("_pid", *keys).agg(
         F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_cnt")
     )
