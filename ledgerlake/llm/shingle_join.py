@@ -162,14 +162,14 @@ def link_documents(docs: DataFrame) -> DataFrame:
             low = [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in shingle_sets(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_pydict({"key": batch.column("key"), "shingles": pa.array(low, pa.binary())})
 
-    involved = entries.join(lists.select("key").distinct(), "key").select("key", "doc_id")
-    full = written(docs.join(involved, "doc_id").select("key", "text").mapInArrow(full_sets, "key long, shingles binary"), "full-sets")
-
     def linked(pairs: DataFrame) -> DataFrame:
         side = lambda df, to: df.select(*(F.col(c).alias(to if c == "key" else f"{c}_{to}") for c in df.columns))
         small = entries.select("key", "n", "parity")
         bounded = pairs.join(side(small, "a"), "a").join(side(small, "b"), "b").mapInArrow(_tested(_may_link, "n_a", "n_b", "parity_a", "parity_b"), "a long, b long")
         bounded = written(bounded, "candidates")
+        # Only documents that are still in a pair have their sets made.  Written first, a short list of them is broadcast and no text moves.
+        wanted = written(bounded.select(F.col("a").alias("key")).union(bounded.select("b")).distinct().join(entries, "key").select("key", "doc_id"), "candidate-documents")
+        full = written(docs.join(wanted, "doc_id").select("key", "text").mapInArrow(full_sets, "key long, shingles binary"), "full-sets")
         return written(
             bounded.join(side(full, "a"), "a").join(side(full, "b"), "b").mapInArrow(_tested(_overlap, "shingles_a", "shingles_b"), "a long, b long"), "links"
         )
