@@ -30,6 +30,8 @@ from .tokens import encode, grouped, mix, powers, running_sum
 
 WINDOW = 50
 TRIGGER = 20
+#: Documents whose phrases a task holds at once.
+BATCH = 1500
 
 _DOCS = pa.schema([("doc_id", pa.int64()), ("text", pa.string())])
 _PHRASES = pa.schema([("trigger", pa.uint32()), ("phrase", pa.uint64()), ("doc_id", pa.int64()), ("known", pa.bool_())])
@@ -88,7 +90,7 @@ def _parse(places: int):
     """Send the phrases to the place of their trigger.  A batch sends each phrase once, with its smallest document; for the
     others it is a repeat already, and they travel by document."""
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, BATCH) for b in batches for at in range(0, len(b), BATCH)):
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             text, _, _, trigger, key = phrases(encode(batch.column("text").to_pylist()))
             docs = ids[text]
@@ -243,7 +245,7 @@ def _packed_documents(places: int):
 def _cut_documents(docs: DataFrame, result, schema: str) -> DataFrame:
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     # An odd number of places, so that ids with a common factor spread as well.
-    places = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+    places = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
     texts = docs.mapInArrow(_packed_documents(places), SCHEMA)
     found = written(docs.mapInArrow(_parse(places), SCHEMA).groupBy("place").applyInArrow(_look_up(places), SCHEMA), "phrases-found")
     compared = texts.union(found).groupBy("place").applyInArrow(_open_phrases(places), SCHEMA).groupBy("place").applyInArrow(_compare(places), SCHEMA)
