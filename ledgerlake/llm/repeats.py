@@ -233,6 +233,13 @@ def _digest(table):
     return rows.drop_columns("kept").append_column("kept_sha256", pa.array(digests, pa.string()))
 
 
+def _text(table):
+    rows = _cut(table)
+    # A cut inside a character leaves single bytes of it, which go as well.
+    texts = [k.decode("utf-8", "ignore") for k in rows.column("kept").to_pylist()]
+    return pa.table([rows.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+
+
 def _packed_documents(places: int):
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,6 +269,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     return _cut_documents(docs, _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """The documents with their repeated passages cut out of ``text``, and ``n_chars`` to match if they have it.
+
+    Every document stays, with an empty text if all of it was a repeat; rows without a ``doc_id`` are left out.
+    """
+    out = docs.drop("text").join(_cut_documents(docs, _text, "doc_id long, text string"), "doc_id")
+    if "n_chars" in docs.columns:
+        out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return out.select(*docs.columns)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What the removal of repeated passages leaves of all documents, as digests."""
     return _cut_documents(read_table(spark, folder, "documents"), _digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
