@@ -101,7 +101,7 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int = 5):
     factors = powers(size + 1)[0]
     total = words * factors[1]
     for k in range(1, size):
-        total[: n - k] += words[k:] * factors[k + 1]
+        total[: max(0, n - k)] += words[k:] * factors[k + 1]
     short = np.flatnonzero((counts > 0) & (counts < size))
     for i in short:
         own = words[bounds[i]: bounds[i + 1]]
