@@ -1,17 +1,13 @@
 """Categorization: cleaned texts, merchant keys, keyword rules, merchant
 memory and the memory -> rule -> model -> Unknown cascade.
 
-Keyword rules are a small configuration table.  Up to
-``MAX_INLINE_RULES`` rules are read once on the driver, ranked (longest
-cleaned keyword first, then rule order) and inlined as a literal array, so
-matching is a per-row ``filter`` over that array with no shuffle.  Larger
-rule sets are matched by a broadcast nested-loop join over the distinct
-texts only, then the winner per text is taken with ``min_by``.
+Keyword rules are matched by a join on short substrings of the distinct
+texts, so the work follows the texts and the pairs that share a substring,
+not the number of rules times the number of rows.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -23,7 +19,6 @@ from ..functions import text as T
 from ..session import shared_dir
 from .ordinal import ordinal_within
 
-MAX_INLINE_RULES = 5000
 MEMORY_CONFIDENCE = 0.95
 UNKNOWN = "Unknown"
 
@@ -41,11 +36,6 @@ class Override:
 DEFAULT_OVERRIDES = (Override("zipride", Decimal("150.00"), "Cab"),)
 
 
-def py_clean(s: str | None) -> str:
-    """Driver-side twin of ``text.clean_text`` for configuration values."""
-    return re.sub(r"[^a-z]+", " ", (s or "").lower()).strip()
-
-
 # ---------------------------------------------------------------------------
 # Cleaned texts and merchant keys
 # ---------------------------------------------------------------------------
@@ -95,123 +85,61 @@ def rule_catalog(rules: DataFrame) -> DataFrame:
 
 
 _RULE_FIELDS = ("ck", "keyword", "category", "subcategory", "type", "confidence", "ov_above", "ov_sub")
-_RULE_STRUCT = (
-    "struct<ck:string,keyword:string,category:string,subcategory:string,type:string,"
-    "confidence:double,ov_above:decimal(12,2),ov_sub:string>"
-)
 
 
-def _ranked_rules(rules: DataFrame, overrides: Sequence[Override]) -> list[tuple]:
-    n = rules.count()
-    if n > MAX_INLINE_RULES:
-        raise OverflowError(f"{n} rules exceed the inline limit of {MAX_INLINE_RULES}")
-    ov = {o.keyword: o for o in overrides}
-    out = []
-    for r in rules.select("rule_order", "keyword", "category", "subcategory", "type", "confidence").collect():
-        ck = py_clean(r["keyword"])
-        if not ck:
-            continue
-        o = ov.get(ck)
-        out.append((
-            -len(ck), r["rule_order"],
-            (ck, r["keyword"], r["category"] if r["category"] is not None else UNKNOWN,
-             r["subcategory"] if r["subcategory"] is not None else UNKNOWN,
-             r["type"].title() if r["type"] is not None else UNKNOWN,
-             float(r["confidence"]) if r["confidence"] is not None else 0.0,
-             o.amount_above if o else None, o.subcategory if o else None),
-        ))
-    out.sort(key=lambda t: (t[0], t[1]))
-    return [t[2] for t in out]
-
-
-def _rule_literal(ranked: list[tuple]) -> Column:
-    items = [
-        F.struct(*[F.lit(v).cast(t).alias(f) for v, f, t in zip(
-            vals, _RULE_FIELDS,
-            ("string", "string", "string", "string", "string", "double", "decimal(12,2)", "string"),
-        )])
-        for vals in ranked
-    ]
-    if not items:
-        return F.array().cast(f"array<{_RULE_STRUCT}>")
-    return F.array(*items)
+class RuleSet:
+    """Keyword rules (and amount overrides) ready for matching.
 
+    A rule can only match a text that contains the first characters of its
+    keyword.  So every distinct text is cut into its short substrings, these are joined with the
+    rules on equality, and ``contains`` decides on the pairs that are left.  The plan is the same for any number of rules.
+    """
 
-class RuleSet:
-    """Ranked keyword rules (and amount overrides) ready for matching."""
+    SEED = 4
 
     def __init__(self, rules: DataFrame, overrides: Sequence[Override] = DEFAULT_OVERRIDES):
         self.rules = rules
         self.overrides = tuple(overrides)
-        self._ranked = None
-        self.inline = rules.count() <= MAX_INLINE_RULES
-
-    @property
-    def ranked(self) -> list[tuple]:
-        if self._ranked is None:
-            self._ranked = _ranked_rules(self.rules, self.overrides)
-        return self._ranked
-
-    def winner(self, text_col) -> Column:
-        """Struct of the winning rule for a cleaned text, NULL if none.
-
-        Rules are ranked on the driver, so the winner is the first rule
-        whose keyword the text contains: a CASE chain of ``contains`` tests
-        (compiled, and stopping at the first hit) picks its index."""
-        ranked = self.ranked
-        if not ranked:
-            return F.lit(None).cast(_RULE_STRUCT)
-        txt = T.col_of(text_col)
-        idx = None
-        for i, rule in enumerate(ranked):
-            hit = txt.contains(F.lit(rule[0]))
-            idx = F.when(hit, F.lit(i)) if idx is None else idx.when(hit, F.lit(i))
-        return F.get(_rule_literal(ranked), idx)
-
-    def any_match(self, text_col) -> Column:
-        """True when some rule's cleaned keyword occurs in the text.
-
-        One alternation regex (cleaned keywords hold only a-z and spaces),
-        cheap enough to sit in a filter."""
-        keys = sorted({r[0] for r in self.ranked}, key=lambda k: (-len(k), k))
-        if not keys:
-            return F.lit(False)
-        return F.coalesce(T.col_of(text_col).rlike("(?:" + "|".join(keys) + ")"), F.lit(False))
 
-    def with_winner(self, df: DataFrame, text_col: str, name: str = "_rule") -> DataFrame:
-        if self.inline:
-            return df.withColumn(name, self.winner(text_col))
-        return self._join_winner(df, text_col, name)
-
-    def _join_winner(self, df: DataFrame, text_col: str, name: str) -> DataFrame:
-        ov = {o.keyword: o for o in self.overrides}
-        spark = df.sparkSession
-        ov_df = spark.createDataFrame(
-            [(o.keyword, o.amount_above, o.subcategory) for o in ov.values()],
+    def prepared(self) -> DataFrame:
+        """The rules with a keyword left after cleaning, defaults filled in, and their seed."""
+        changed = self.rules.sparkSession.createDataFrame(
+            [(o.keyword, o.amount_above, o.subcategory) for o in self.overrides],
             "ov_ck string, ov_above decimal(12,2), ov_sub string",
         )
-        prepared = (
+        return (
             self.rules.withColumn("ck", T.clean_text("keyword"))
             .where(F.col("ck") != "")
-            .join(F.broadcast(ov_df), F.col("ck") == F.col("ov_ck"), "left")
+            .join(changed, F.col("ck") == F.col("ov_ck"), "left")
             .select(
                 "ck", "keyword", "rule_order",
                 F.coalesce("category", F.lit(UNKNOWN)).alias("category"),
                 F.coalesce("subcategory", F.lit(UNKNOWN)).alias("subcategory"),
                 F.coalesce(T.title_case("type"), F.lit(UNKNOWN)).alias("type"),
                 F.coalesce(F.col("confidence").cast("double"), F.lit(0.0)).alias("confidence"),
-                "ov_above", "ov_sub",
+                "ov_above", "ov_sub", F.substring("ck", 1, self.SEED).alias("_seed"),
             )
         )
-        texts = df.select(F.col(text_col).alias("_t")).distinct()
-        matched = texts.join(F.broadcast(prepared), F.col("_t").contains(F.col("ck")))
-        best = matched.groupBy("_t").agg(
-            F.min_by(
-                F.struct(*[F.col(f) for f in _RULE_FIELDS]),
-                F.struct((-F.length("ck")).alias("l"), F.col("rule_order").alias("o")),
-            ).alias(name)
+
+    def with_winner(self, df: DataFrame, text_col: str, name: str = "_rule") -> DataFrame:
+        """Add the struct of the winning rule for a cleaned text, NULL if none:
+        the longest cleaned keyword, then the smallest rule order."""
+        text = F.col("_text")
+
+        def pieces(n: int) -> Column:
+            starts = F.sequence(F.lit(1), F.length(text) - n + 1)
+            return F.when(F.length(text) >= n, F.transform(starts, lambda i: F.substring(text, i, F.lit(n))))
+
+        seeds = F.flatten(F.array_compact(F.array(*map(pieces, range(1, self.SEED + 1)))))
+        best = (
+            df.select(F.col(text_col).alias("_text")).distinct()
+            .select("_text", F.explode(F.array_distinct(seeds)).alias("_seed"))
+            .join(self.prepared(), "_seed").where(text.contains(F.col("ck")))
+            .groupBy("_text").agg(
+                F.min_by(F.struct(*_RULE_FIELDS), F.struct((-F.length("ck")).alias("l"), F.col("rule_order").alias("o"))).alias(name)
+            )
         )
-        return df.join(best, df[text_col] == best["_t"], "left").drop("_t")
+        return df.join(best, F.col(text_col) == text, "left").drop("_text")
 
 
 def match_columns(rule: Column, amount: Column | None, apply_overrides: bool) -> list[Column]:
@@ -377,10 +305,10 @@ def _ledger_keys(ledger: DataFrame) -> DataFrame:
 
 
 def unidentified_entries(ledger: DataFrame, rules: RuleSet) -> DataFrame:
-    df = _ledger_keys(ledger)
+    df = rules.with_winner(_ledger_keys(ledger), "entry_clean")
     reason = (
         F.when(F.col("merchant_key") == "unknown", F.lit("merchant_unknown"))
-        .when(~rules.any_match("entry_clean"), F.lit("no_rule_match"))
+        .when(F.col("_rule").isNull(), F.lit("no_rule_match"))
     )
     return df.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "id", "ledger_id", "entry_text", "entry_clean", "merchant_key", "amount", "entry_date", "reason"
@@ -388,8 +316,8 @@ def unidentified_entries(ledger: DataFrame, rules: RuleSet) -> DataFrame:
 
 
 def rule_failures(ledger: DataFrame, rules: RuleSet) -> DataFrame:
-    df = _ledger_keys(ledger)
-    return df.where(~rules.any_match("entry_clean")).select(
+    df = rules.with_winner(_ledger_keys(ledger), "entry_clean")
+    return df.where(F.col("_rule").isNull()).select(
         "id", "ledger_id", "entry_text", "entry_clean", "merchant_key", "merchant", "category",
         "sub_category", "spend_type", "amount", "entry_date",
     )

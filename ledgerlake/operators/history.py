@@ -84,7 +84,9 @@ def validate_entries(log: DataFrame) -> DataFrame:
         .when(history & (date_text == ""), F.lit("missing_date"))
         .when(Q.field("amount").isNull(), F.lit("missing_amount"))
         .when(history & Q.iso_date("entry_date").isNull(), F.lit("bad_date"))
-        .when(~Q.is_number("amount"), F.lit("bad_amount"))
+        .when(~Q.is_amount("amount"), F.lit("bad_amount"))
+        .when(~Q.has_fitting_divisor(), F.lit("bad_divide_by"))
+        .when(~Q.has_fitting_ratio(), F.lit("bad_share_ratio"))
     )
     valid = reason.isNull()
     active = F.when(Q.has_key("active"), F.coalesce(~F.lower(strip_ws(Q.field("active"))).isin("false", "0", ""), F.lit(False)))
@@ -154,8 +156,9 @@ def history_edits(ledger: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFra
         target.alias("t"), (F.col("e.target_id") == F.col("t.id")) & (F.col("e.ledger_id") == F.col("t.ledger_id")), "left"
     )
     amount_given = Q.has_key("amount", "e.body") & Q.field("amount", "e.body").isNotNull()
-    bad_amount = amount_given & ~Q.is_number("amount", "e.body")
+    bad_amount = amount_given & ~Q.is_amount("amount", "e.body")
     reason = F.when(F.col("t.id").isNull(), F.lit("not_found")).when(bad_amount, F.lit("bad_amount"))
+    reason = reason.when(~Q.has_fitting_numbers("e.body"), F.lit("bad_number"))
     judged = joined.withColumn("_reason", reason)
     rejected = judged.where(F.col("_reason").isNotNull()).select(
         F.col("e.request_id").alias("request_id"), F.col("e.target_id").alias("target_id"),

@@ -46,18 +46,44 @@ def optional_text(key: str, body: str = "body") -> Column:
     return F.when(v != "", v)
 
 
+#: A plain decimal number, with an exponent if need be; no NaN, no type suffixes.
+NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+#: Amounts, ratios and divisors from here on don't fit their columns.
+AMOUNT_LIMIT, RATIO_LIMIT, DIVISOR_LIMIT = 9_999_999_999.995, 99.99995, 2**31 - 1
+#: The longest spread of an annual cost, in months.
+LONGEST_SPREAD = 1200
+
+
 def number(key: str, body: str = "body") -> Column:
     """The field as a double; NULL when missing or not a number."""
-    return F.expr(f"try_cast(get_json_object({body}, '$.{key}') AS DOUBLE)")
+    v = field(key, body)
+    return F.when(v.rlike(NUMBER), v.try_cast("double"))
+
+
+def is_amount(key: str, body: str = "body") -> Column:
+    """Whether the field is a number that an amount column can hold."""
+    return F.coalesce(F.abs(number(key, body)) < AMOUNT_LIMIT, F.lit(False))
+
+
+def has_fitting_divisor(body: str = "body") -> Column:
+    """False for a divisor beyond the column's range, or an annual spread beyond a hundred years."""
+    most = F.when(cadence("cadence", body) == "A", F.lit(LONGEST_SPREAD)).otherwise(F.lit(DIVISOR_LIMIT))
+    return F.coalesce(F.abs(number("divide_by", body)) <= most, F.lit(True))
+
+
+def has_fitting_ratio(body: str = "body") -> Column:
+    return F.coalesce(F.abs(number("share_ratio", body)) < RATIO_LIMIT, F.lit(True))
 
 
-def is_number(key: str, body: str = "body") -> Column:
-    return number(key, body).isNotNull()
+def has_fitting_numbers(body: str = "body") -> Column:
+    """Whether every number that the request gives fits its column; others can't be applied."""
+    amount = F.coalesce(F.abs(number("amount", body)) < AMOUNT_LIMIT, F.lit(True))
+    return amount & has_fitting_divisor(body) & has_fitting_ratio(body)
 
 
 def money_of(c) -> Column:
-    """A double rounded half away from zero to cents."""
-    return F.round(col_of(c).cast("decimal(38,10)"), 2).cast(money.MONEY)
+    """A double rounded half away from zero to cents; NULL beyond the column's range."""
+    return F.round(col_of(c).try_cast("decimal(38,10)"), 2).try_cast(money.MONEY)
 
 
 def shared_flag(key: str = "shared_expense", body: str = "body") -> Column:
@@ -74,14 +100,14 @@ def divisor(key: str = "divide_by", body: str = "body", at_least_one: bool = Tru
     ``at_least_one`` negatives become 1 too."""
     n = number(key, body)
     n = F.when(n.isNull() | (n == 0), F.lit(1.0)).otherwise(n)
-    whole = F.when(n >= 0, F.floor(n)).otherwise(F.ceil(n)).cast("int")
+    whole = F.when(n >= 0, F.floor(n)).otherwise(F.ceil(n)).try_cast("int")
     return (F.greatest(F.lit(1), whole) if at_least_one else whole).cast("int")
 
 
 def ratio(key: str = "share_ratio", body: str = "body") -> Column:
     """float(value or 1.0): a missing, null or zero ratio is 1."""
     r = number(key, body)
-    return F.when(r.isNull() | (r == 0), F.lit(1.0)).otherwise(r).cast(money.RATIO)
+    return F.when(r.isNull() | (r == 0), F.lit(1.0)).otherwise(r).try_cast(money.RATIO)
 
 
 def boolean(key: str, default: bool | None = None, body: str = "body") -> Column:

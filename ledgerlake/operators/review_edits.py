@@ -34,8 +34,9 @@ def item_edits(items: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
     cur = distinct_items(items)
     keys = cur.select("batch_id", F.col("transaction_id").alias("target_id")).withColumn("_found", F.lit(True))
     judged = wins.join(keys, ["batch_id", "target_id"], "left")
-    rejected = judged.where(F.col("_found").isNull()).select("request_id", "batch_id", "target_id", "ledger_id")
-    ok = judged.where(F.col("_found")).select(
+    fits = Q.has_fitting_numbers()
+    rejected = judged.where(F.col("_found").isNull() | ~fits).select("request_id", "batch_id", "target_id", "ledger_id")
+    ok = judged.where(F.col("_found") & fits).select(
         "batch_id", F.col("target_id").alias("transaction_id"),
         strip_ws(F.coalesce(Q.field("category"), F.lit(""))).alias("e_category"),
         strip_ws(F.coalesce(Q.field("subcategory"), F.lit(""))).alias("e_subcategory"),
@@ -197,9 +198,9 @@ def recurring_changes(defs: DataFrame, log: DataFrame) -> DataFrame:
     is_create = F.col("action") == "recurring.create"
     is_delete = F.col("action") == "recurring.delete"
     exists = F.col("d_ledger").isNotNull() & (F.col("d_ledger") == F.col("ledger_id"))
-    whole = Window.partitionBy("target_id")
-    j = j.withColumn("_first_delete", F.when(~is_create, F.min(F.when(is_delete & exists, F.col("seq"))).over(whole)))
-    gone = F.col("_first_delete").isNotNull() & (F.col("_first_delete") < F.col("seq"))
+    deletes = j.where(is_delete & exists).groupBy("target_id").agg(F.min("seq").alias("_first_delete"))
+    j = j.join(deletes, "target_id", "left")
+    gone = ~is_create & F.col("_first_delete").isNotNull() & (F.col("_first_delete") < F.col("seq"))
     result = (
         F.when(is_create, F.when(F.col("valid"), F.lit("inserted")).otherwise(F.lit("invalid")))
         .when(~exists | gone, F.lit("not_found"))

@@ -111,7 +111,7 @@ def add_shared_entries(log: DataFrame, default_ratio: float = 0.7) -> tuple[Data
     ).withColumn("entry_no", (F.col("pos") + 1).cast("int"))
     amount = F.coalesce(Q.number("monthly_amount", "e"), F.when(Q.field("monthly_amount", "e").isNull(), F.lit(0.0)))
     day = Q.iso_date("entry_date", "e")
-    valid = day.isNotNull() & amount.isNotNull() & (amount > 0)
+    valid = day.isNotNull() & F.coalesce((amount > 0) & (amount < Q.AMOUNT_LIMIT), F.lit(False))
     r = Q.number("share_ratio", "e")
     r = F.least(F.lit(1.0), F.greatest(F.lit(0.01), F.coalesce(r, F.lit(default_ratio))))
     payer = strip_ws(Q.field("paid_by", "e"))
@@ -155,7 +155,7 @@ def record_payments(log: DataFrame) -> DataFrame:
         F.when(date_text == "", F.lit("missing_date"))
         .when(day.isNull(), F.lit("bad_date"))
         .when(~F.coalesce(payer.isin(PARTY_A, PARTY_B), F.lit(False)), F.lit("bad_payer"))
-        .when(amount.isNull() | (amount <= 0), F.lit("bad_amount"))
+        .when(amount.isNull() | (amount <= 0) | (amount >= Q.AMOUNT_LIMIT), F.lit("bad_amount"))
         .when(debtor == payer, F.lit("same_party"))
     )
     valid = reason.isNull()

@@ -96,9 +96,13 @@ def test_six_templates(spark):
 
 
 def test_html_text():
-    assert A.html_text_py("<style>p{}</style><div>tea</div><div>b<b>un</b> &amp; jam</div>") == "tea bun & jam"
-    assert A.html_text_py("<p>a&nbsp;b</p>\n<SCRIPT>x</SCRIPT>&lt;p&gt;c") == "a b c"
-    assert A.html_text_py("") == ""
+    assert A.plain_text("<style>p{}</style><div>tea</div><div>b<b>un</b> &amp; jam</div>") == "tea bun & jam"
+    assert A.plain_text("<p>a&nbsp;b</p>\n<SCRIPT>x</SCRIPT>&lt;p&gt;c") == "a b c"
+    assert A.plain_text("") == ""
+    assert A.plain_text("<p>Paid to AT&T") == "Paid to AT&T"
+    assert A.plain_text("a &amp;amp;lt; b") == "a &amp;lt; b"
+    assert A.plain_text("<head><style>x</style>y</HEAD>z<!-- c --> 1 < 2\u00a0") == "z 1 < 2"
+    assert A.plain_text("one\u00a0two <b title='a>b'>x</b>") == "one\u00a0two x"
 
 
 def test_outcomes_and_rerun(spark):

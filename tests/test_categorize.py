@@ -88,3 +88,16 @@ def test_latest_memory_entry_wins(spark):
     )
     mem = C.build_memory(ledger).collect()
     assert [(r.merchant_key, r.subcategory, r.source_entry_id) for r in mem] == [("corner", "B", 2)]
+
+
+def test_five_thousand_rules(spark):
+    """More rules than any configuration has: the winner and the diagnostics stay right."""
+    letters = "abcdefghijklmnopqrst"
+    word = lambda i: "".join(letters[i // 20**k % 20] for k in range(4))
+    rules = C.RuleSet(spark.createDataFrame(
+        [(i, word(i) + "z", "Cat", None, "expense", 0.5) for i in range(5001)] + [(6000, "U", "Short", None, None, None)],
+        "rule_order int, keyword string, category string, subcategory string, type string, confidence double",
+    ))
+    texts = spark.createDataFrame([(1, f"x {word(77)}z"), (2, f"{word(5000)}z u"), (3, "u"), (4, "y"), (5, "")], "id int, t string")
+    got = {r.id: r._rule and r._rule.keyword for r in rules.with_winner(texts, "t").collect()}
+    assert got == {1: word(77) + "z", 2: word(5000) + "z", 3: "U", 4: None, 5: None}

@@ -185,3 +185,28 @@ def test_shared_edits_payments_and_entries(spark):
     assert a[("r0", 1)].share_ratio == D("0.0100") and a[("r0", 2)].settled is True and a[("r0", 2)].balance == D("7.00")
     assert a[("r2", 1)].share_ratio == D("0.7000") and a[("r2", 1)].owed_by == "B"
     assert [(r.request_id, r.first_bad_entry) for r in rejected.collect()] == [("r1", 2)]
+
+
+def test_no_number_ends_a_job(spark):
+    """Requests with numbers beyond their columns, made up for the test: each is rejected, the others pass."""
+    import json
+
+    from ledgerlake.operators import history, requests, shared_edits
+
+    odd = [{"amount": 1e12}, {"amount": "NaN"}, {"amount": "12f"}, {"share_ratio": 150}, {"divide_by": 1e10}, {"divide_by": 5e6, "cadence": "A"}, {"amount": 1e300}]
+    good = {"entry_text": "tea", "entry_date": "2026-11-02", "amount": 12.5, "monthly_amount": 3, "paid_by": "A"}
+    actions = ("history.create", "recurring.create", "history.update", "item.update", "shared.create", "shared.payment")
+    rows = [
+        (f"{a}-{i}", 1, i, None, a, 5, i, json.dumps(good | extra))
+        for a in actions for i, extra in enumerate([{}, *odd])
+    ]
+    log = spark.createDataFrame(rows, "request_id string, ledger_id long, seq long, sent_at timestamp, action string, batch_id long, target_id long, body string")
+    checked = {r.request_id: (r.valid, r.amount) for r in history.validate_entries(log).collect()}
+    for a in actions[:2]:
+        assert [checked[f"{a}-{i}"][0] for i in range(8)] == [True] + [False] * 7
+    assert history.amortize_entries(history.validate_entries(log)).count() == 1
+    assert {r.request_id: r.valid for r in shared_edits.record_payments(log).collect()} == {
+        f"shared.payment-{i}": i in (0, 4, 5, 6) for i in range(8)}
+    assert len(shared_edits.add_shared_entries(log)[0].collect()) == 8
+    fits = log.where("action = 'item.update'").select("seq", requests.has_fitting_numbers().alias("fits")).collect()
+    assert {r.seq for r in fits if r.fits} == {0, 2, 3}
