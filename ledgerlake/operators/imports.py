@@ -71,7 +71,7 @@ def statement_layouts(rows: DataFrame) -> DataFrame:
     ).withColumn("h", F.lower(strip_ws("h")))
     mapping = None
     for out, names in HEADER_ALIASES.items():
-        cond = F.col("h").isin(*names, out)
+        cond = F.col("h").isin(*names)
         mapping = F.when(cond, F.lit(out)) if mapping is None else mapping.when(cond, F.lit(out))
     named = headers.withColumn("out", mapping).where(F.col("out").isNotNull())
     layout = named.groupBy("file_name", "_sheet").agg(
@@ -90,12 +90,28 @@ def _statement_rows(sheet_rows: DataFrame) -> DataFrame:
     ).dropDuplicates(["file_name", "row_no", "sheet"])
 
 
-def read_statements(sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(entries, rejected files).  Entries come from files whose header has
-    a date, an entry text and an amount."""
+def statement_report(sheet_rows: DataFrame) -> DataFrame:
+    """For every statement file: the required columns it lacks, and how many
+    of its rows have no usable date or amount (NULL for a rejected file)."""
+    files = sheet_rows.where(F.col("file_name").contains(STATEMENT_MARK)).select("file_name").distinct()
+    rows = _statement_rows(sheet_rows)
+    missing = statement_layouts(rows).groupBy("file_name").agg(F.min_by("missing", F.size("missing")).alias("missing"))
+    data = rows.where(F.col("row_no") >= 2).groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
+    bad = read_statements(sheet_rows).groupBy("file_name").agg(
+        F.count_if(F.col("date").isNull()).alias("bad_dates"), F.count_if(F.col("amount").isNull()).alias("bad_amounts")
+    )
+    lacking = F.coalesce("missing", F.array(*map(F.lit, REQUIRED)))
+    accepted = lambda c: F.when(F.size(lacking) == 0, F.coalesce(c, F.lit(0)))
+    return files.join(missing, "file_name", "left").join(data, "file_name", "left").join(bad, "file_name", "left").select(
+        "file_name", (F.size(lacking) > 0).alias("rejected"), lacking.alias("missing"), F.coalesce("rows", F.lit(0)).alias("rows"),
+        accepted("bad_dates").alias("bad_dates"), accepted("bad_amounts").alias("bad_amounts"),
+    )
+
+
+def read_statements(sheet_rows: DataFrame) -> DataFrame:
+    """Entries of the files whose header has a date, an entry text and an amount."""
     rows = _statement_rows(sheet_rows)
     layouts = statement_layouts(rows)
-    rejected = layouts.where(F.size("missing") > 0).select("file_name", F.col("_sheet").alias("sheet"), "missing")
     good = layouts.where(F.size("missing") == 0)
     data = rows.where(F.col("row_no") >= 2).withColumn("_sheet", _sheet_key()).join(good, ["file_name", "_sheet"])
 
@@ -120,7 +136,7 @@ def read_statements(sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         cell("upi_ref").alias("upi_ref"),
         F.when(id_text.rlike(r"^[+-]?[0-9]+$"), id_text.try_cast("bigint")).alias("id"),
         F.when(created.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$"), F.try_to_timestamp(created)).alias("created_at"),
-    ), rejected
+    )
 
 
 def import_legacy_history(sheet_rows: DataFrame) -> DataFrame:
@@ -133,7 +149,7 @@ def import_legacy_history(sheet_rows: DataFrame) -> DataFrame:
     ).dropDuplicates(["file_name", "row_no", "sheet"])
     cells = {name: strip_ws(F.coalesce(F.get(F.col("cells"), i), F.lit(""))) for i, name in enumerate(LEGACY_CELLS)}
     raw_amount = F.regexp_replace(cells["amount"], ",", "")
-    number = raw_amount.try_cast("double")
+    number = raw_amount.try_cast(money.MONEY)
     day = two_digit_year_date(cells["date"])
     outcome = (
         F.when((cells["date"] == "") | (cells["amount"] == ""), F.lit("missing"))
@@ -146,12 +162,12 @@ def import_legacy_history(sheet_rows: DataFrame) -> DataFrame:
 
     checked = rows.select(
         "file_name", "row_no", "ledger_id", outcome.alias("outcome"),
-        (F.get(F.col("cells"), 3) == F.get(F.col("cells"), 0)).alias("flagged"),
+        (cells["category"] == cells["date"]).alias("flagged"),
         F.when(outcome.isNull(), day).alias("entry_date"),
         text("entry").alias("entry_text"), text("expense").alias("sub_category"),
         text("category").alias("category"), text("type").alias("spend_type"),
-        F.when(outcome.isNull(), raw_amount.try_cast(money.MONEY)).alias("amount"),
-    ).withColumn("flagged", F.coalesce("flagged", F.lit(False)))
+        F.when(outcome.isNull(), number).alias("amount"),
+    )
     key = ["ledger_id", "entry_date", "_text", "amount"]
     candidates = checked.where(F.col("outcome").isNull()).withColumn("_text", F.coalesce("entry_text", F.lit("")))
     first = candidates.groupBy(*key).agg(F.min(F.struct("file_name", "row_no")).alias("_first"))
@@ -167,6 +183,7 @@ def import_legacy_history(sheet_rows: DataFrame) -> DataFrame:
 def import_counts(checked: DataFrame) -> DataFrame:
     """Rows per outcome, and flagged rows, per ledger."""
     return checked.groupBy("ledger_id").agg(
+        F.count(F.lit(1)).alias("rows"),
         *[F.count(F.when(F.col("outcome") == o, 1)).alias(o)
           for o in ("inserted", "duplicate", "missing", "bad_date", "bad_amount")],
         F.count(F.when(F.col("flagged"), 1)).alias("flagged"),

@@ -229,7 +229,7 @@ def successes(results: DataFrame) -> DataFrame:
 
 def with_new_ids(rows: DataFrame, base_id: int, order: Sequence) -> DataFrame:
     """Ids base_id + 1, base_id + 2, ... in ``order`` (which must be total)."""
-    numbered = ordinal_within(rows, [], list(order), name="_k")
+    numbered = ordinal_within(rows, [], list(order), name="_k", kind="bigint")
     return numbered.withColumn("id", (F.lit(base_id) + F.col("_k")).cast("bigint")).drop("_k")
 
 

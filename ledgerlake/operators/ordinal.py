@@ -36,8 +36,9 @@ def ordinal_within(
     order: Sequence,
     name: str = "n",
     partitions: int | None = None,
+    kind: str = "int",
 ) -> DataFrame:
-    """Add ``name``: 1, 2, ... within each ``keys`` group in ``order``."""
+    """Add ``name``: 1, 2, ... within each ``keys`` group in ``order``, as type ``kind``."""
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_exprs = [_sort_key(c) for c in order]
@@ -59,6 +60,6 @@ def ordinal_within(
     offsets = starts.withColumn("_off", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0))).drop("_cnt")
     return (
         ranged.join(offsets, ["_pid", *keys])
-        .withColumn(name, (F.col("_off") + F.col("_pos") - F.col("_start") + 1).cast("int"))
+        .withColumn(name, (F.col("_off") + F.col("_pos") - F.col("_start") + 1).cast(kind))
         .drop("_pid", "_pos", "_start", "_off")
     )

@@ -26,6 +26,14 @@ def distinct_items(items: DataFrame) -> DataFrame:
     return items.dropDuplicates(["batch_id", "transaction_id"])
 
 
+def edits_without_item(items: DataFrame, log: DataFrame) -> DataFrame:
+    """Item edits whose batch doesn't hold their transaction, later repeats included."""
+    edits = Q.requests(log, ["item.update"]).select(
+        "request_id", "seq", "ledger_id", "sent_at", "batch_id", F.col("target_id").alias("transaction_id")
+    )
+    return edits.join(items.select("batch_id", "transaction_id"), ["batch_id", "transaction_id"], "left_anti").select(*edits.columns)
+
+
 def item_edits(items: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(items after the edits, rejected edits).  The greatest-seq edit per
     item replaces its labels, cadence, divisor, shared flag, ratio and

@@ -63,6 +63,7 @@ def sync_shared(changed: DataFrame, split: DataFrame, scope: dt.date) -> DataFra
         "history_id", F.col("id").alias("mirror_id"), F.col("paid_by").alias("m_paid_by"),
         F.col("owed_by").alias("m_owed_by"), F.col("settled").alias("m_settled"),
         F.col("settled_at").alias("m_settled_at"), F.col("is_ignored").alias("m_ignored"),
+        *(F.col(c).alias(f"m_{c}") for c in ("amount", "monthly_amount", "share_ratio", "share_a", "share_b", "balance")),
     )
     rows = mirror_values(changed).drop("paid_by").join(
         changed.select(F.col("id").alias("history_id"), "shared_expense"), "history_id"
@@ -88,12 +89,12 @@ def sync_shared(changed: DataFrame, split: DataFrame, scope: dt.date) -> DataFra
     return out.select(
         "history_id", "ledger_id", "change",
         after(paid_by, F.col("m_paid_by")).alias("paid_by"),
-        after(F.col("amount"), F.lit(None)).alias("amount"),
-        after(F.col("monthly_amount"), F.lit(None)).alias("monthly_amount"),
-        after(F.col("share_ratio"), F.lit(None)).alias("share_ratio"),
-        after(share_a, F.lit(None)).alias("share_a"),
-        after(share_b, F.lit(None)).alias("share_b"),
-        after(balance, F.lit(None)).alias("balance"),
+        after(F.col("amount"), F.col("m_amount")).alias("amount"),
+        after(F.col("monthly_amount"), F.col("m_monthly_amount")).alias("monthly_amount"),
+        after(F.col("share_ratio"), F.col("m_share_ratio")).alias("share_ratio"),
+        after(share_a, F.col("m_share_a")).alias("share_a"),
+        after(share_b, F.col("m_share_b")).alias("share_b"),
+        after(balance, F.col("m_balance")).alias("balance"),
         after(F.coalesce(F.col("m_settled"), F.lit(False)), F.col("m_settled")).alias("settled"),
         # Values used to write the mirror table.
         "mirror_id", "m_owed_by", "m_settled_at", "m_ignored", "entry_date", "merchant", "category",

@@ -22,6 +22,7 @@ from ..session import scratch_path
 from ..sources.store import TableStore
 from ..sources.tables import read_table
 from . import defaults
+from .posting import post_once
 
 
 def _store(spark: SparkSession, folder: str, root: str | None) -> TableStore:
@@ -80,8 +81,7 @@ def apply_item_edits(spark: SparkSession, folder: str, root: str | None = None)
 
 
 def rejected_item_edits(spark: SparkSession, folder: str) -> DataFrame:
-    _, rejected = RE.item_edits(read_table(spark, folder, "review_items"), read_table(spark, folder, "edit_requests"))
-    return rejected
+    return RE.edits_without_item(read_table(spark, folder, "review_items"), read_table(spark, folder, "edit_requests"))
 
 
 def exclude_items(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -110,21 +110,12 @@ def transition_batches(spark: SparkSession, folder: str, root: str | None = None
 
 
 def complete_into(store: TableStore, as_of: dt.datetime, zone: str, scope: dt.date) -> DataFrame:
-    """Post reviewed batches: ledger rows (new ids) and mirrors first, the
-    batch status last.  Rows already posted for the same batch item (found
-    by their natural key) are not posted again, so a retry is safe."""
+    """Post reviewed batches: ledger rows and mirrors first, the batch status
+    last.  Every item is posted once, also if the job is stopped and run again."""
     batches = store.read("review_batches")
     rows = RE.completion_rows(batches, store.read("review_items"), store.read("bank_txns"), zone)
     rows = _materialize(rows, "completion")
-    posted = store.read("ledger_entries").where(F.col("created_at") == F.lit(as_of).cast("timestamp"))
-    key = ["ledger_id", "entry_date", "entry_text", "amount", "merchant", "vpa", "upi_ref", "category",
-           "sub_category", "spend_type"]
-    cond = None
-    for c in key:
-        eq = rows[c].eqNullSafe(posted[c])
-        cond = eq if cond is None else cond & eq
-    fresh = rows.join(posted, cond, "left_anti")
-    append_ledger_rows(store, fresh, ["batch_id", "transaction_id"], as_of, scope)
+    post_once(store, rows, "review_item", ["batch_id", "transaction_id"], as_of, scope)
     reviewed = batches.where(F.col("status") == "reviewed").select("id").withColumn("_done", F.lit(True))
     marked = batches.join(reviewed, "id", "left").withColumn(
         "status", F.when(F.col("_done"), F.lit("complete")).otherwise(F.col("status"))

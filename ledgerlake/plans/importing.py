@@ -13,13 +13,11 @@ from ..sources.tables import read_table
 
 
 def read_statements(spark: SparkSession, folder: str) -> DataFrame:
-    entries, _ = IM.read_statements(read_table(spark, folder, "sheet_rows"))
-    return entries
+    return IM.read_statements(read_table(spark, folder, "sheet_rows"))
 
 
 def rejected_statements(spark: SparkSession, folder: str) -> DataFrame:
-    _, rejected = IM.read_statements(read_table(spark, folder, "sheet_rows"))
-    return rejected
+    return IM.statement_report(read_table(spark, folder, "sheet_rows"))
 
 
 def import_legacy_history(spark: SparkSession, folder: str) -> DataFrame:

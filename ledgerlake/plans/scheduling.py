@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import recurring as Rc
 from ..sources.tables import read_table
 from . import defaults
+from .posting import post_once
 
 
 def recurring_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,35 +36,11 @@ def generate_into(store, as_of_date: dt.date, scope: dt.date = defaults.SHARED_S
     """Generate due recurring rows into a store: append ledger rows (new
     ids), mirror shared ones, then mark the definitions generated.
 
-    Generated rows already in the ledger for the month (same ledger, date,
-    text and amount, not trainable) are not appended again, so a retry
-    after a crash before the definitions were marked adds nothing."""
-    from pyspark.sql import functions as F
-
-    from ..operators import shared as S
-    from ..operators.ingest import with_new_ids
-    from ..session import scratch_path
-
-    spark = store.spark
+    Each definition is posted once a month, also if the job is stopped
+    before the definitions are marked and then run again."""
     defs = store.read("recurring_defs")
     rows = Rc.generate_recurring(defs, as_of_date)
-    ledger = store.read("ledger_entries")
-    existing = ledger.where(F.col("exclude_from_training") & (F.col("entry_date") == F.lit(rows_month(as_of_date))))
-    rows = rows.join(existing.select("ledger_id", "entry_date", "entry_text", "amount"),
-                     ["ledger_id", "entry_date", "entry_text", "amount"], "left_anti")
-    with_ids = with_new_ids(rows, store.max_id("ledger_entries"), ["ledger_id", "definition_id"])
-    path = scratch_path(spark, "recurring-rows")
-    with_ids.write.parquet(path)
-    with_ids = spark.read.parquet(path)
-    ledger_rows = with_ids.withColumn("vpa", F.lit(None).cast("string")).withColumn(
-        "upi_ref", F.lit(None).cast("string")).withColumn(
-        "created_at", F.lit(dt.datetime.combine(as_of_date, dt.time())).cast("timestamp"))
-    store.append("ledger_entries", ledger_rows)
-    mirrors = S.new_mirrors(with_ids, scope, dt.datetime.combine(as_of_date, dt.time()))
-    store.append("split_entries", with_new_ids(mirrors, store.max_id("split_entries"), ["history_id"]))
+    posted = post_once(store, rows, "recurring", ["definition_id", "entry_date"], dt.datetime.combine(as_of_date, dt.time()), scope)
     store.replace("recurring_defs", Rc.mark_generated(defs, as_of_date))
-    return with_ids
-
+    return posted
 
-def rows_month(day: dt.date) -> dt.date:
-    return dt.date(day.year, day.month, 1)
