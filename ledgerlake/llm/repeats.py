@@ -82,6 +82,12 @@ def _first_of(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return order, docs == docs[np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))]
 
 
+def _trigger_place(triggers: np.ndarray, places: int) -> np.ndarray:
+    """Triggers are the smallest of many hashes, so they are hashed again to spread evenly."""
+    spread = triggers.astype(np.uint32) * np.uint32(0x9E3779B1)
+    return (spread.astype(np.uint64) * np.uint64(places) >> np.uint64(32)).astype(np.int64)
+
+
 def _document_place(docs: np.ndarray, places: int) -> np.ndarray:
     return docs % places
 
@@ -98,7 +104,7 @@ def _parse(places: int):
             trigger, key, docs = trigger[order], key[order], docs[order]
             once = np.concatenate([[True], (key[1:] != key[:-1]) | (docs[1:] != docs[:-1])]) if len(key) else first
             trigger, key, docs, first = trigger[once], key[once], docs[once], first[once]
-            place = np.where(first, (trigger.astype(np.uint64) * np.uint64(places) >> np.uint64(32)).astype(np.int64), _document_place(docs, places))
+            place = np.where(first, _trigger_place(trigger, places), _document_place(docs, places))
             order = np.argsort(docs, kind="stable")
             table = pa.table([trigger[order], key[order], docs[order], ~first[order]], schema=_PHRASES)
             yield from packed(table, place[order], "phrases")
@@ -107,7 +113,7 @@ def _parse(places: int):
 
 
 def _look_up(places: int):
-    """The dictionary of one range of triggers: which phrases repeat, and which have to be compared further."""
+    """The dictionary of one place's triggers: which phrases repeat, and which have to be compared further."""
     def looked_up(table):
         rows = opened(table.column("parcel").to_pylist(), _PHRASES)
         trigger, key, docs, known = (rows.column(c).to_numpy() for c in _PHRASES.names)
@@ -166,9 +172,9 @@ def _open_phrases(places: int):
                 docs.append(doc)
                 keys.append(key[i])
                 texts.append(raw[0][a[i]: b[i] + WINDOW])
-                place.append(int(trigger[i]) * places >> 32)
+                place.append(trigger[i])
         rows = pa.table([pa.array(docs, pa.int64()), pa.array(keys, pa.uint64()), pa.array(texts, pa.binary())], schema=_TEXTS)
-        return pa.Table.from_batches(list(packed(rows, np.array(place, np.int64), "texts")), schema=_PARCELS)
+        return pa.Table.from_batches(list(packed(rows, _trigger_place(np.array(place, np.uint32), places), "texts")), schema=_PARCELS)
 
     return sent
 
