@@ -258,7 +258,7 @@ def _packed_documents(places: int):
 def _cut_documents(docs: DataFrame, result, schema: str) -> DataFrame:
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     # An odd number of places, so that ids with a common factor spread as well.
-    places = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+    places = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
     texts = docs.mapInArrow(_packed_documents(places), SCHEMA)
     found = written(docs.mapInArrow(_parse(places), SCHEMA).groupBy("place").applyInArrow(_look_up(places), SCHEMA), "phrases-found")
     compared = texts.union(found).groupBy("place").applyInArrow(_open_phrases(places), SCHEMA).groupBy("place").applyInArrow(_compare(places), SCHEMA)
