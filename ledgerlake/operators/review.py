@@ -3,6 +3,8 @@ labeled history for training, and prediction accuracy."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,18 +133,26 @@ def evaluate_accuracy(items: DataFrame, batches: DataFrame) -> DataFrame:
     equal the reviewed ones (stripped, case-folded), overall (source NULL)
     and per prediction source."""
     done = batches.where(F.col("status") == "complete").select(F.col("id").alias("batch_id"))
-    rows = items.join(done, "batch_id", "left_semi")
+    return label_accuracy(items.join(done, "batch_id", "left_semi"), ("category", "subcategory", "type"), "pred_source")
+
+
+def label_accuracy(rows: DataFrame, labels: Sequence[str], source: str) -> DataFrame:
+    """Accuracy overall (source NULL) and per value of ``source``.
 
+    ``labels`` name the true category, subcategory and type; rows that lack one of them don't count.
+    """
     def norm(c):
         return F.lower(T.strip_ws(F.col(c)))
 
-    pairs = [("category", "pred_category"), ("subcategory", "pred_subcategory"), ("type", "pred_type")]
-    counted = rows.where(~T.is_blank("category") & ~T.is_blank("subcategory") & ~T.is_blank("type"))
+    pairs = list(zip(labels, ("pred_category", "pred_subcategory", "pred_type"), strict=True))
+    counted = rows
+    for label in labels:
+        counted = counted.where(~T.is_blank(label))
     correct = None
     for t, p in pairs:
         eq = F.coalesce(norm(t) == norm(p), F.lit(False))
         correct = eq if correct is None else correct & eq
-    scored = counted.select(F.col("pred_source").alias("source"), correct.cast("int").alias("ok"))
+    scored = counted.select(F.col(source).alias("source"), correct.cast("int").alias("ok"))
     per_source = scored.groupBy("source").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("ok").cast("double").alias("accuracy")
     )

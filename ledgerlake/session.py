@@ -43,15 +43,18 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    (a local session, as in tests) is a fresh local folder created and
-    registered, so that lineage cuts work the same way everywhere.
+    Reads ``spark.checkpoint.dir`` from the session.  A local session without
+    it gets a fresh local folder; on a cluster that is an error, as executors
+    don't see each other's disks.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="ledgerlake-ckpt-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured

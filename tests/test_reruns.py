@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import imports
-from ledgerlake.plans import defaults, editing, scheduling
+from ledgerlake.operators.categorize import RuleSet
+from ledgerlake.plans import defaults, editing, reviewing, scheduling
 from ledgerlake.sources.store import TableStore
 
 
@@ -49,6 +50,19 @@ def test_a_stopped_job_posts_everything_once(spark, tiny_dir, tmp_path, job, at)
     assert whole.read("ledger_entries").count() > spark.read.parquet(f"{tiny_dir}/ledger_entries.parquet").count()
 
 
+def test_stopped_batching_leaves_no_item_without_batch(spark, tiny_dir, tmp_path):
+    whole, broken = (TableStore(spark, tiny_dir, str(tmp_path / name)) for name in ("whole", "broken"))
+    run = lambda store: reviewing.categorize_into_batches(store, RuleSet(store.read("keyword_rules")), defaults.AS_OF)
+    assert run(whole).count() > 0
+    stopping_at(broken, "review_batches", "append")
+    with pytest.raises(Stopped):
+        run(broken)
+    assert run(broken).count() == 0
+    for table in ("review_items", "review_batches"):
+        rows = [sorted(map(str, s.read(table).collect())) for s in (whole, broken)]
+        assert rows[0] == rows[1]
+
+
 def test_no_imported_row_is_lost(spark):
     """Sheets made up for the test: odd amounts and short rows each keep their row, and every bad file is listed."""
     cells = [["date", "entry"], ["1/2/25", "a", "e", "c", "t", "NaN"], ["1/2/25", "a", "e", "c", "t", "1e15"], ["1/2/25", "a", "e", "c", "t", "1,000.5"], [""]]
