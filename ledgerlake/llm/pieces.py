@@ -8,7 +8,7 @@ merge across them.  In the tropical semiring (least sum of costs) one path of co
 the model's own encoding.
 
 No piece continues across the start of a word, so words are composed with
-the machine one by one, and frequent ones only once per task.
+the machine one by one, and frequent ones only once per worker.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +26,31 @@ from ..sources.tables import read_table
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
-#: Words and pairs of pieces that a task remembers.
+#: Words and pairs of pieces that a worker remembers.
 REMEMBERED = 400_000
 
+#: Longer words are encoded each time, so that memory stays bounded.
+LONGEST_REMEMBERED = 40
+
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
+class _Words(dict):
+    """The packed ids of words, worked out when first asked for."""
+
+    def __init__(self, encode_word):
+        super().__init__()
+        self.encode_word = encode_word
+
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.encode_word(word), np.int32).tobytes()
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class PieceMachine:
     """Pieces with their scores, and the ids of the 256 byte pieces."""
 
@@ -43,9 +63,13 @@ class PieceMachine:
                 node = node.setdefault(char, {})
             node[""] = piece
         self.texts = {i: p.encode("utf-8") for p, (i, _) in pieces.items()} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
-        self.words: dict[str, list[int]] = {}
+        self.words = _Words(self.encode_word)
+        self.table = pa.array([self.texts.get(i, b"") for i in range(max(self.texts, default=-1) + 1)], pa.large_binary())
         self.pairs: dict[tuple[str, str], bool] = {}
 
+    def __reduce__(self):
+        return PieceMachine, (self.pieces, self.byte_ids)
+
     @classmethod
     def load(cls, path: str) -> PieceMachine:
         """From the file of a byte-pair model with byte fallback and an identity normaliser."""
@@ -129,26 +153,31 @@ class PieceMachine:
                 out.append(self.pieces[piece][0])
         return out
 
-    def encode(self, text: str | None) -> list[int]:
+    def packed(self, text: str | None) -> bytes:
+        """The ids of a text as 32-bit numbers."""
         if not text:
-            return []
-        out: list[int] = []
-        words = self.words
-        for word in _WORDS.findall(SPACE + text.replace(" ", SPACE)):
-            ids = words.get(word)
-            if ids is None:
-                ids = self.encode_word(word)
-                if len(word) <= 40:
-                    if len(words) >= REMEMBERED:
-                        words.clear()
-                    words[word] = ids
-            out += ids
-        return out
+            return b""
+        return b"".join(map(self.words.__getitem__, _WORDS.findall(SPACE + text.replace(" ", SPACE))))
+
+    def encode(self, text: str | None) -> list[int]:
+        return np.frombuffer(self.packed(text), np.int32).tolist()
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids; control ids write nothing."""
-        text = b"".join(self.texts.get(i, b"") for i in ids).decode("utf-8", "replace").replace(SPACE, " ")
-        return text[1:] if text.startswith(" ") else text
+        return _plain(b"".join(self.texts.get(i, b"") for i in ids))
+
+    def decode_all(self, ids: np.ndarray, bounds: np.ndarray) -> Iterator[str]:
+        """The texts of many documents, whose ids (all from ``packed``) stand one after the other."""
+        written = self.table.take(pa.array(ids))
+        edges = np.frombuffer(written.buffers()[1], np.int64)[written.offset: written.offset + len(written) + 1] if len(written) else np.zeros(1, np.int64)
+        data = memoryview(written.buffers()[2] or b"")
+        for a, b in zip(edges[bounds[:-1]], edges[bounds[1:]], strict=True):
+            yield _plain(bytes(data[a:b]))
+
+
+def _plain(written: bytes) -> str:
+    text = written.decode("utf-8", "replace").replace(SPACE, " ")
+    return text[1:] if text.startswith(" ") else text
 
 
 def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
@@ -158,16 +187,21 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     A null or empty text has no pieces.  A text that contains U+2581 itself decodes with spaces in its place.  Repeated rows are encoded alike, other columns are ignored.
     """
     machine = PieceMachine.load(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
-    shared = docs.sparkSession.sparkContext.broadcast((machine.pieces, machine.byte_ids))
+    shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = PieceMachine(*shared.value)
+        # One machine for each Python worker, so that later tasks find the words of earlier ones.
+        own = shared.value
         for batch in (b.slice(at, 500) for b in batches for at in range(0, len(b), 500)):
             texts = batch.column("text").to_pylist()
-            ids = [own.encode(t) for t in texts]
+            parts = [own.packed(t) for t in texts]
+            counts = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+            bounds = np.concatenate([[0], np.cumsum(counts)])
+            ids = np.frombuffer(b"".join(parts), np.int32)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "n_pieces": pa.array(map(len, ids), pa.int64()), "pieces": pa.array(ids, pa.list_(pa.int32())),
-                "round_trip": pa.array([own.decode(i) == (t or "") for i, t in zip(ids, texts, strict=True)], pa.bool_()),
+                "doc_id": batch.column("doc_id"), "n_pieces": pa.array(counts),
+                "pieces": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)),
+                "round_trip": pa.array([d == (t or "") for d, t in zip(own.decode_all(ids, bounds), texts, strict=True)], pa.bool_()),
             })
 
     return docs.select("doc_id", "text").mapInArrow(encoded, "doc_id long, n_pieces long, pieces array<int>, round_trip boolean")
