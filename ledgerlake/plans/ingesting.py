@@ -121,23 +121,34 @@ def run_report(spark: SparkSession, folder: str, senders: Sequence[str] = defaul
     return I.run_report(res)
 
 
-def ingest_into(store: TableStore, senders: Sequence[str], start: dt.datetime | None, as_of: dt.datetime,
-                bank: str, zone: str, mail: DataFrame | None = None) -> DataFrame:
-    """One ingest run against a store: judge every listed message, append
-    the new transactions, then the message-log writes.  Returns the
-    per-message outcomes (materialized once, so parsing runs once)."""
-    spark = store.spark
-    txns = store.read("bank_txns")
+def judge_mail(store: TableStore, senders: Sequence[str], start: dt.datetime | None, as_of: dt.datetime,
+               bank: str, zone: str, mail: DataFrame | None = None) -> str:
+    """Judge every listed message against a store; returns the folder of
+    the per-message outcomes (written, so parsing runs once)."""
     results = outcomes_for(
-        mail if mail is not None else store.read("mail_messages"), store.read("mail_log"), txns,
+        mail if mail is not None else store.read("mail_messages"), store.read("mail_log"), store.read("bank_txns"),
         senders, start, as_of, bank, zone,
     )
-    path = scratch_path(spark, "ingest-outcomes")
+    path = scratch_path(store.spark, "ingest-outcomes")
     results.write.parquet(path)
-    results = spark.read.parquet(path)
-    new_txns = I.append_rows(txns, I.successes(results), store.max_id("bank_txns"), as_of)
-    store.append("bank_txns", new_txns)
-    store.append("mail_log", I.new_log_rows(results, as_of))
+    return path
+
+
+def record_outcomes(store: TableStore, results: DataFrame, as_of: dt.datetime) -> None:
+    """Append the new transactions, then the message-log writes.  What an
+    earlier, stopped attempt already wrote is not written again."""
+    txns = store.read("bank_txns")
+    store.append("bank_txns", I.append_rows(txns, I.successes(results), store.max_id("bank_txns"), as_of))
+    logged = store.read("mail_log").select("message_id")
+    store.append("mail_log", I.new_log_rows(results, as_of).join(logged, "message_id", "left_anti"))
+
+
+def ingest_into(store: TableStore, senders: Sequence[str], start: dt.datetime | None, as_of: dt.datetime,
+                bank: str, zone: str, mail: DataFrame | None = None) -> DataFrame:
+    """One ingest run against a store: judge every listed message and
+    record the outcomes, which are returned."""
+    results = store.spark.read.parquet(judge_mail(store, senders, start, as_of, bank, zone, mail))
+    record_outcomes(store, results, as_of)
     return results
 
 

@@ -6,10 +6,10 @@ against the stored transactions and message log, appending transactions
 before their log rows.  State is those two tables, kept for ever: there is
 no watermark, so a late alert is dated from its body and never dropped.
 
-Restarts resume from the streaming checkpoint.  A micro-batch replayed
-after a crash finds its messages logged (skipped) or, if only the
-transactions were written, finds its own message id stored and writes just
-the log rows, so nothing is stored twice.
+Restarts resume from the streaming checkpoint.  The outcomes of a micro-batch
+are written and listed before they are acted on.  A micro-batch replayed after
+a crash takes the listed outcomes and repeats every step, each of which
+skips what is already stored.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest as I
 from ..plans import defaults
-from ..plans.ingesting import TXN_COLUMNS, ingest_into
+from ..plans.ingesting import TXN_COLUMNS, judge_mail, record_outcomes
 from ..session import scratch_path
 from ..sources.store import TableStore
 from ..sources.tables import table_path
@@ -41,16 +41,21 @@ def _stream_path(spark: SparkSession, path: str) -> str:
 
 ACCEPTED = "stream_accepted"
 ACCEPTED_SCHEMA = "message_id string, ledger_id bigint, received_at timestamp"
+#: Where the outcomes of each micro-batch are.
+JUDGED = "stream_judged"
+JUDGED_SCHEMA = "checkpoint string, epoch bigint, outcomes string"
 
 
-def settle_arrival_order(store: TableStore, results: DataFrame, as_of: dt.datetime) -> None:
+def settle_arrival_order(store: TableStore, results: DataFrame, as_of: dt.datetime, epoch: int = 0) -> None:
     """Keep the outcome equal to handling messages in (received time,
     message id) order whatever the micro-batch boundaries.
 
     A message judged a duplicate of a transaction that an earlier
     micro-batch accepted, but received before it, is the true winner: the
     later one is removed from the transactions, the earlier one stored in
-    its place, and both get a message-log write.  Accepted messages are
+    its place, and both get a message-log write, as do other duplicates of
+    the removed one.  These writes are dated a few microseconds after ``as_of``, later with
+    every micro-batch, so that they replace the earlier ones.  Accepted messages are
     remembered in a small state table (id and receive time only)."""
     spark = store.spark
     accepted = store.read_or_empty(ACCEPTED, ACCEPTED_SCHEMA)
@@ -75,14 +80,17 @@ def settle_arrival_order(store: TableStore, results: DataFrame, as_of: dt.dateti
         tmp = scratch_path(spark, "stream-txns")
         rewritten.write.parquet(tmp)
         store.replace("bank_txns", spark.read.parquet(tmp))
-        log_rows = winners.select(
-            "message_id", "ledger_id", F.lit(as_of).cast("timestamp").alias("processed_at"),
-            F.lit("success").alias("status"), F.lit(None).cast("string").alias("notes"),
-        ).unionByName(winners.select(
-            F.col("loser").alias("message_id"), "ledger_id", F.lit(as_of).cast("timestamp").alias("processed_at"),
-            F.lit("skipped").alias("status"), F.concat(F.lit("duplicate of "), F.col("message_id")).alias("notes"),
-        ))
-        store.append("mail_log", log_rows)
+        at = F.lit(as_of + dt.timedelta(microseconds=epoch + 1)).cast("timestamp")
+        note = F.concat(F.lit("duplicate of "), F.col("winner"))
+        pairs = winners.select("ledger_id", "loser", F.col("message_id").alias("winner"))
+        log = store.read("mail_log").withColumn("loser", F.expr("substring(notes, 14)")).where(F.col("notes").startswith("duplicate of "))
+        others = log.select("message_id", "loser").join(pairs, "loser").where("message_id != winner").distinct()
+        log_rows = (
+            pairs.select(F.col("winner").alias("message_id"), "ledger_id", F.lit("success").alias("status"), F.lit(None).cast("string").alias("notes"))
+            .unionByName(pairs.select(F.col("loser").alias("message_id"), "ledger_id", F.lit("skipped").alias("status"), note.alias("notes")))
+            .unionByName(others.select("message_id", "ledger_id", F.lit("skipped").alias("status"), note.alias("notes")))
+        )
+        store.append("mail_log", log_rows.withColumn("processed_at", at))
         newly = winners.select("message_id", "ledger_id", "received_at")
     else:
         newly = spark.createDataFrame([], ACCEPTED_SCHEMA)
@@ -109,8 +117,14 @@ def start_ingest_stream(
     )
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        results = ingest_into(store, senders, None, as_of, bank, zone, mail=batch)
-        settle_arrival_order(store, results, as_of)
+        own = (F.col("checkpoint") == checkpoint) & (F.col("epoch") == epoch_id)
+        judged = store.read_or_empty(JUDGED, JUDGED_SCHEMA).where(own).first()
+        path = judged["outcomes"] if judged else judge_mail(store, senders, None, as_of, bank, zone, mail=batch)
+        if not judged:
+            store.append_new(JUDGED, spark.createDataFrame([(checkpoint, epoch_id, path)], JUDGED_SCHEMA))
+        results = spark.read.parquet(path)
+        record_outcomes(store, results, as_of)
+        settle_arrival_order(store, results, as_of, epoch_id)
 
     writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
