@@ -1,4 +1,4 @@
-"""Suffix order of integer sequences, by prefix doubling."""
+"""Suffix order of integer sequences, by prefix multiplication."""
 
 from __future__ import annotations
 
@@ -9,14 +9,20 @@ def window_ranks(tokens: np.ndarray, length: int) -> np.ndarray:
     """For every start of a run of ``length`` tokens, the rank of that run among all runs.
 
     This is the suffix array's order cut off at ``length`` tokens: equal ranks
-    mean equal runs.  Each turn doubles the length that is in order; the
-    last one combines two overlapping runs.
+    mean equal runs.  Each turn puts longer runs in order, made of as many ranked ones
+    as fit into one 64-bit number; the last of them may overlap the one before.
     """
-    ranks = np.unique(tokens, return_inverse=True)[1].astype(np.int64)
+    # Bytes are small enough to serve as their own ranks.
+    ranks = (tokens if tokens.dtype == np.uint8 else np.unique(tokens, return_inverse=True)[1]).astype(np.int64)
     done = 1
     while done < length and len(ranks):
-        step = min(done, length - done)
-        pairs = ranks[: max(0, len(ranks) - step)] * (int(ranks.max()) + 1) + ranks[step:]
-        ranks = np.unique(pairs, return_inverse=True)[1].astype(np.int64)
-        done += step
+        base = int(ranks.max()) + 1
+        joined, reach, size = ranks, done, base
+        while reach < length and size * base < 1 << 63:
+            reach = min(reach + done, length)
+            later = ranks[reach - done:]
+            joined = joined[: len(later)] * base + later
+            size *= base
+        ranks = np.unique(joined, return_inverse=True)[1].astype(np.int64)
+        done = reach
     return ranks
