@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import language, mixing, pieces, repeats, shingle_join
-from ledgerlake.llm.tables import written
+from ledgerlake.llm.tables import numbered, written
 from ledgerlake.sources.tables import read_table
 
 #: Least probability of the predicted language.
@@ -27,9 +27,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near copies, keep the document with the smallest id."""
-    first = shingle_join.link_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Of every group of near copies, keep one row: that with the smallest id, or any if none has an id.
+
+    Rows are told apart by a number of their own, so ids may repeat or be missing.
+    """
+    rows, row = numbered(docs, "numbered-documents")
+    groups = shingle_join.link_documents(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))
+    first = rows.select("doc_id", row).join(groups, row).groupBy("component_id").agg(least.alias("first")).select(f"first.{row}")
+    return rows.join(first, row, "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

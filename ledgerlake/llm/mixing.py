@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .tables import free_name, written
+from .tables import free_name, numbered, written
 
 #: Weights of the sources in code-point order, repeating.
 WEIGHTS = (5, 2, 1)
@@ -54,7 +54,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes:
     )
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int = MAX_PASSES, seed: int = 7) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int = MAX_PASSES, seed: int = 7, keep: tuple[str, ...] = ()) -> DataFrame:
     """How much of each document the mix takes, in the order of the mix.
 
     Returns doc_id, source, size, source_size, target, taken (words, each use counted) and virtual_finish (of the first use).
@@ -62,9 +62,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int
     The shuffle is a hash of ``doc_id`` and the text's hash, so reruns agree; equal rows are taken one after the other.
     Null texts have size 0 and are never taken; a null source is a source of its own, the last one.
     A source is ordered in many buckets of hash ranges, so one that holds most rows is spread over the cluster.
+    Columns in ``keep`` are returned as well.
     """
     rows = written(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+        docs.select(*keep, "doc_id", "source", word_count(F.col("text")).alias("size"),
                     F.xxhash64(F.lit(seed), "doc_id", "text").alias("_place")),
         "mix-sizes",
     )
@@ -80,7 +81,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int
         .join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
         .select(F.col("s.source").alias("_source"), F.col("_bucket").alias("_b"), "_before", "source_size", "target")
     )
-    inside = Window.partitionBy("source", "_bucket").orderBy("_place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = Window.partitionBy("source", "_bucket").orderBy("_place", "doc_id", "size", *keep).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.col("_before") + F.sum("size").over(inside)
     # In pass p the document takes the words from p * source_size + start on, as far as the target goes.
     used = lambda p: F.greatest(F.lit(0), F.least(F.col("size"), F.floor("target") - p * F.col("source_size") - F.col("_end") + F.col("size")))
@@ -89,7 +90,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int
         .withColumn("_end", end)
         .withColumn("taken", sum((used(p) for p in range(passes)), F.lit(0)).cast("long"))
         .withColumn("virtual_finish", F.when(F.col("target") > 0, F.col("_end") / F.col("target")))
-        .select("doc_id", "source", "size", "source_size", "target", "taken", "virtual_finish")
+        .select(*keep, "doc_id", "source", "size", "source_size", "target", "taken", "virtual_finish")
         .orderBy(F.asc_nulls_last("virtual_finish"), "doc_id")
     )
 
@@ -98,12 +99,13 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes:
     """The documents that the mix takes, one row for each use, with all their columns.
 
     A document of which the mix takes only a part is used whole if that is at least half of it.
-    ``doc_id`` must be unique; rows without one are left out.
+    Every row counts for itself, also if its ``doc_id`` is null or repeated.
     """
     uses = free_name(docs.columns, "uses")
-    taken = mix_sources(docs, weights, passes).select("doc_id", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias(uses))
+    rows, row = numbered(docs, "mix-documents")
+    taken = mix_sources(rows, weights, passes, keep=(row,)).select(row, F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias(uses))
     return (
-        docs.join(taken.where(F.col(uses) > 0), "doc_id")
+        rows.join(taken.where(F.col(uses) > 0), row)
         .withColumn(uses, F.explode(F.sequence(F.lit(1), F.col(uses))))
         .select(*docs.columns)
     )

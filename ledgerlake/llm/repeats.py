@@ -21,11 +21,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..sources.tables import read_table
 from .parcels import SCHEMA, opened, packed
 from .suffixes import window_ranks
-from .tables import written
+from .tables import free_name, numbered, written
 from .tokens import encode, grouped, mix, powers, running_sum
 
 WINDOW = 50
@@ -33,7 +34,6 @@ TRIGGER = 20
 #: Documents whose phrases a task holds at once.
 BATCH = 1500
 
-_DOCS = pa.schema([("doc_id", pa.int64()), ("text", pa.string())])
 _PHRASES = pa.schema([("trigger", pa.uint32()), ("phrase", pa.uint64()), ("doc_id", pa.int64()), ("known", pa.bool_())])
 _FOUND = pa.schema([("doc_id", pa.int64()), ("phrase", pa.uint64()), ("offset", pa.int32())])
 _TEXTS = pa.schema([("doc_id", pa.int64()), ("phrase", pa.uint64()), ("text", pa.binary())])
@@ -97,7 +97,7 @@ def _parse(places: int):
     others it is a repeat already, and they travel by document."""
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, BATCH) for b in batches for at in range(0, len(b), BATCH)):
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
             text, _, _, trigger, key = phrases(encode(batch.column("text").to_pylist()))
             docs = ids[text]
             order, first = _first_of(key, docs)
@@ -143,16 +143,21 @@ def _answers(parts: list[tuple], places: int) -> pa.Table:
 _PARCELS = pa.schema([("place", pa.int32()), ("kind", pa.string()), ("parcel", pa.binary())])
 
 
-def _by_document(table: pa.Table) -> Iterator[tuple[int, str | None, np.ndarray, np.ndarray]]:
+def _documents(table: pa.Table) -> pa.Table:
+    """The rows of one place's documents, with their number in the first column."""
+    parcels = [p for p, k in zip(table.column("parcel").to_pylist(), table.column("kind").to_pylist()) if k == "docs"]
+    return opened(parcels, pa.ipc.open_stream(parcels[0]).schema)
+
+
+def _by_document(table: pa.Table, docs: pa.Table) -> Iterator[tuple[int, str | None, np.ndarray, np.ndarray]]:
     """The documents of one place, each with its answers (phrases and offsets)."""
     kind = np.array(table.column("kind").to_pylist())
     parcels = table.column("parcel").to_pylist()
-    docs = opened([p for p, k in zip(parcels, kind) if k == "docs"], _DOCS)
     found = opened([p for p, k in zip(parcels, kind) if k == "found"], _FOUND)
     ids, keys, offsets = (found.column(c).to_numpy() for c in _FOUND.names)
     order = np.argsort(ids, kind="stable")
     ids, keys, offsets = ids[order], keys[order], offsets[order]
-    for doc, text in zip(docs.column("doc_id").to_pylist(), docs.column("text").to_pylist(), strict=True):
+    for doc, text in zip(docs.column(0).to_pylist(), docs.column("text").to_pylist(), strict=True):
         a, b = np.searchsorted(ids, [doc, doc + 1])
         yield doc, text, keys[a:b], offsets[a:b]
 
@@ -161,7 +166,7 @@ def _open_phrases(places: int):
     """The text of every phrase that has to be compared, sent to the place of its trigger."""
     def sent(table):
         docs, keys, texts, place = [], [], [], []
-        for doc, text, found, offsets in _by_document(table):
+        for doc, text, found, offsets in _by_document(table, _documents(table)):
             found = found[offsets == OPEN]
             if not len(found):
                 continue
@@ -220,17 +225,17 @@ def _removed(text: bytes, found: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _cut(table):
-    rows = []
-    for doc, text, found, offsets in _by_document(table):
+    rows, docs = [], _documents(table)
+    for _, text, found, offsets in _by_document(table, docs):
         raw = encode([text])[0]
         edges = _removed(raw, found, offsets)
         kept = raw
         if len(edges):
             stops = [0, *edges.tolist(), len(raw)]
             kept = b"".join(raw[a:b] for a, b in zip(stops[::2], stops[1::2]))
-        rows.append((doc, len(raw), len(raw) - len(kept), len(edges) // 2, kept))
-    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-                    names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+        rows.append((len(raw), len(raw) - len(kept), len(edges) // 2, kept))
+    counts = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)]
+    return pa.table([docs.column("doc_id").cast(pa.int64()), *counts], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def _digest(table):
@@ -240,47 +245,57 @@ def _digest(table):
 
 
 def _text(table):
-    rows = _cut(table)
     # A cut inside a character leaves single bytes of it, which go as well.
-    texts = [k.decode("utf-8", "ignore") for k in rows.column("kept").to_pylist()]
-    return pa.table([rows.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+    texts = [k.decode("utf-8", "ignore") for k in _cut(table).column("kept").to_pylist()]
+    docs = _documents(table).remove_column(0)
+    return docs.set_column(docs.column_names.index("text"), "text", pa.array(texts, pa.string()))
 
 
 def _packed_documents(places: int):
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            yield from packed(pa.Table.from_batches([batch]).cast(_DOCS), _document_place(ids, places), "docs")
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            yield from packed(pa.Table.from_batches([batch]), _document_place(ids, places), "docs")
 
     return sent
 
 
-def _cut_documents(docs: DataFrame, result, schema: str) -> DataFrame:
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
+def _in_order(docs: DataFrame) -> DataFrame:
+    """The documents behind the number that tells which is earlier: ``doc_id``, or one of its own above all ids for a row without."""
+    number = free_name(docs.columns, "number")
+    unnamed, row = numbered(docs.where("doc_id is null"), "unnamed-documents")
+    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias(number), *docs.columns).union(
+        unnamed.select((F.lit((1 << 63) - 2) - F.col(row)).alias(number), *docs.columns))
+
+
+def _cut_documents(docs: DataFrame, result, schema: str | StructType) -> DataFrame:
+    rows = _in_order(docs)
+    docs = rows.select(rows.columns[0], "text")
     # An odd number of places, so that ids with a common factor spread as well.
     places = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
-    texts = docs.mapInArrow(_packed_documents(places), SCHEMA)
+    texts, rows = (df.mapInArrow(_packed_documents(places), SCHEMA) for df in (docs, rows))
     found = written(docs.mapInArrow(_parse(places), SCHEMA).groupBy("place").applyInArrow(_look_up(places), SCHEMA), "phrases-found")
     compared = texts.union(found).groupBy("place").applyInArrow(_open_phrases(places), SCHEMA).groupBy("place").applyInArrow(_compare(places), SCHEMA)
-    return texts.union(found).union(written(compared, "windows-found")).groupBy("place").applyInArrow(result, schema)
+    return rows.union(found).union(written(compared, "windows-found")).groupBy("place").applyInArrow(result, schema)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans (runs removed) and kept (the remaining bytes) of every document.
 
     Texts are UTF-8 bytes, null counts as empty, and a text shorter than 50 bytes never changes.  Repeats are judged on the texts as given, not on what is left of
-    them, and repeats inside one document don't count.  Rows need a ``doc_id``; rows that share one are treated as one document's parts.
+    them, and repeats inside one document don't count.  Rows that share a ``doc_id`` are treated as one document's parts; a row without one is a document
+    of its own, later than all that have one.
     Other columns are ignored.
     """
-    return _cut_documents(docs, _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return _cut_documents(docs.select("doc_id", "text"), _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The documents with their repeated passages cut out of ``text``, and ``n_chars`` to match if they have it.
 
-    Every document stays, with an empty text if all of it was a repeat; rows without a ``doc_id`` are left out.
+    Every row stays, with an empty text if all of it was a repeat, also if its ``doc_id`` is null or repeated.
     """
-    out = docs.drop("text").join(_cut_documents(docs, _text, "doc_id long, text string"), "doc_id")
+    out = _cut_documents(docs, _text, docs.schema)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)
@@ -288,4 +303,4 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What the removal of repeated passages leaves of all documents, as digests."""
-    return _cut_documents(read_table(spark, folder, "documents"), _digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return _cut_documents(read_table(spark, folder, "documents").select("doc_id", "text"), _digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

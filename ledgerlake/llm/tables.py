@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import shared_dir
 
@@ -29,3 +30,12 @@ def free_name(columns: Sequence[str], name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def numbered(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df`` with a number of its own for every row, and the name of that column.
+
+    The numbers are written once, so that all later reads agree on them.
+    """
+    row = free_name(df.columns, "row_number")
+    return written(df.withColumn(row, F.monotonically_increasing_id()), name), row

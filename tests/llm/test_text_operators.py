@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from ledgerlake.llm import fingerprints, language, licenses, mixing, pages, pieces, quality, repeats, shingle_join, vectors
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key long, place string, count int"
@@ -76,6 +77,23 @@ def test_repeats(docs, texts):
     assert cut.columns == docs.columns and cut.count() == len(texts)
 
 
+def test_null_and_repeated_ids_neither_vanish_nor_multiply(spark):
+    # Invented words; the passage stands in three documents.
+    draw = random.Random(5)
+    text = lambda n: " ".join("".join(draw.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    copy, passage, two, six = text(50), text(20), text(20) + " two", text(20) + " six"
+    rows = [(7, copy), (7, copy), (None, copy), (9, copy), (5, f"one {passage}"), (5, text(40)), (None, f"{two} {passage}"), (None, f"{six} {passage}"), (None, None)]
+    given = spark.createDataFrame([(i, t, "en", "a", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars int").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, given, "")
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted((i or 0, t or "") for i, t in [rows[0], *rows[4:]])
+    cut = repeats.without_repeats(given)
+    assert cut.schema == given.schema
+    want = [(7, copy), (7, copy), (None, ""), (9, ""), *rows[4:6], (None, two), (None, six), (None, "")]
+    assert sorted((r.doc_id or 0, r.text) for r in cut.collect()) == sorted((i or 0, t) for i, t in want)
+    mixed = [(r.doc_id, r.text) for r in mixing.mixed_documents(given).collect()]
+    assert sorted(map(str, mixed)) == sorted(map(str, rows[:-1]))
+
+
 def test_fingerprints(docs, texts):
     order = sorted(texts, reverse=True)
     got = {r.doc_id: r for r in fingerprints.compare_edits(docs, blocks=4).collect()}
