@@ -175,6 +175,21 @@ def test_pages(spark):
     assert (got[20].text, got[20].n_chars, got[21].text) == ("", 0, "") and len(got) == 10
 
 
+def test_repeats_are_counted_over_all_pages_of_a_host(spark):
+    # Invented pages: the notice stands on three of 1200 pages of a host, and a second one on two pages and a copy of one.
+    # The word after the notice is the same on all three, so it lies in a repeated run too.
+    notice, rare = "please note that our offices are closed on all public holidays", "this line stands on two different pages of the site only"
+    page = lambda i, more="": f"<div>{more}</div><div>Page {i} of the host"
+    rows = [(i, "http://h.example/", page(i, notice if i in (0, 600, 1199) else rare if i in (5, 700) else "")) for i in range(1200)]
+    rows += [(1200, "http://h.example/", page(5, rare)), (1201, "http://other.example/", page(1201, notice))]
+    given = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    for size in (5000, 100):
+        got = {r.page_id: (r.text, r.n_repeated) for r in pages.extract_main_text(given, size).collect()}
+        assert len(got) == len(rows)
+        assert [got[i] for i in (0, 600, 1199)] == [(f"Page {i} of the host", 12) for i in (0, 600, 1199)]
+        assert got[5] == got[1200] == (f"{rare}\nPage 5 of the host", 0) and got[1201] == (f"{notice}\nPage 1201 of the host", 0)
+
+
 def test_pieces(docs, texts):
     import sentencepiece
 
