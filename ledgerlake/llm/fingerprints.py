@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +23,9 @@ from .tokens import encode, mix, shingle_hashes, word_hashes
 
 BITS = 128
 TERM_WORDS = 5
-#: Fingerprints at most this many bits apart count as close.
-RADIUS = 3
-BLOCKS = 5
+#: Fingerprints at most this many bits apart count as close.  That takes tables of 25 bits, enough to tell tens of
+#: millions of documents apart; with a larger radius the tables get so coarse that chance matches outnumber the rest.
+RADIUS = 9
 
 
 def simhash(texts: list[str | None]) -> list[str]:
@@ -129,20 +128,23 @@ def bits_apart(a: str, b: str):
 def close_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """All pairs of a query fingerprint and a stored one at most ``radius`` bits apart.
 
-    Both inputs have a column ``fingerprint`` of distinct values.  The 128 bits are cut into ``radius + 2`` blocks.  At most ``radius`` of
-    them can differ, so two agree; one table per pair of blocks, keyed by those two, finds every close pair.
+    Both inputs have a column ``fingerprint`` of distinct values.  The 128 bits are cut into so many blocks that one of them differs in a
+    single bit at most.  Stored fingerprints have one key for each block; queries look for each block as it is and with every bit flipped.
     """
-    blocks = radius + 2
+    blocks = radius // 2 + 1
     cuts = [round(i * BITS / blocks) for i in range(blocks + 1)]
     bits = lambda c: F.concat(*(F.lpad(F.conv(F.substring(c, at, 8), 16, 2), 32, "0") for at in (1, 9, 17, 25)))
 
     def keyed(df: DataFrame, name: str) -> DataFrame:
-        part = lambda i: F.substring(F.col("_bits"), cuts[i] + 1, cuts[i + 1] - cuts[i])
-        keys = F.array(*(F.xxhash64(F.lit(f"{i},{j}"), part(i), part(j)) for i, j in combinations(range(blocks), 2)))
-        return df.select(F.col("fingerprint").alias(name), bits("fingerprint").alias("_bits")).select(name, F.explode(keys).alias("key"))
+        part = lambda i: F.conv(F.substring(F.col("_bits"), cuts[i] + 1, cuts[i + 1] - cuts[i]), 2, -10).cast("long")
+        rows = df.select(F.col("fingerprint").alias(name), bits("fingerprint").alias("_bits"))
+        return rows.select(name, F.posexplode(F.array(*map(part, range(blocks)))).alias("block", "bits"))
 
+    width = max(b - a for a, b in zip(cuts, cuts[1:]))
+    flips = F.array(F.lit(0).cast("long"), *(F.shiftleft(F.lit(1).cast("long"), i) for i in range(width)))
+    wanted = keyed(queries, "query").select("query", "block", F.explode(F.transform(flips, lambda flip: F.col("bits").bitwiseXOR(flip))).alias("bits"))
     return (
-        keyed(queries, "query").join(keyed(prints, "fingerprint"), "key")
+        wanted.join(keyed(prints, "fingerprint"), ["block", "bits"])
         .where(bits_apart("query", "fingerprint") <= radius)
         .select("query", "fingerprint").distinct()
     )

@@ -105,10 +105,23 @@ def test_fingerprints(docs, texts):
         assert got[i].fingerprint == fingerprints.simhash([texts[i]])[0]
         assert got[i].near_edited == fingerprints.likeness(got[i].fingerprint, got[i].edited_fingerprint)
         assert got[i].near_next == fingerprints.likeness(got[i].fingerprint, got[following].fingerprint)
-        close = sum(fingerprints.likeness(got[i].fingerprint, g.fingerprint) >= 1 - 3 / 128 for g in got.values())
+        close = sum(fingerprints.likeness(got[i].fingerprint, g.fingerprint) >= 1 - 9 / 128 for g in got.values())
         assert got[i].n_close == (close if i % 20 == 0 else None)
 
 
+def test_close_search_finds_copies_with_one_edited_word(spark):
+    # Invented words: 100 texts, each with a copy in which one of 500 words differs.
+    draw = random.Random(3)
+    rows = []
+    for i in range(100):
+        words = ["".join(draw.choice("abcdefgh") for _ in range(6)) for _ in range(500)]
+        rows.append((20 * i, " ".join(words)))
+        words[draw.randrange(10, 490)] = "edited"
+        rows.append((20 * i + 1, " ".join(words)))
+    got = fingerprints.compare_edits(spark.createDataFrame(rows, "doc_id long, text string"), blocks=4)
+    assert got.where("n_close = 2").count() >= 85
+
+
 def test_mix(docs, texts):
     rows = mixing.mix_sources(docs).collect()
     total = sum(len(WORDS.findall(t)) for t in texts.values())
