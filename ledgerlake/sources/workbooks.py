@@ -24,6 +24,8 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _PKG_REL = {"p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _COL = re.compile(r"^([A-Z]+)")
+#: The ledger id is the name of the file's folder.
+LEDGER_PATTERN = r"(?:^|/)(\d+)/[^/]+$"
 
 
 def _column_index(ref: str) -> int:
@@ -87,7 +89,12 @@ def _decode_batches(ledger_pattern: str):
     return decode
 
 
-def read_workbooks(spark: SparkSession, folder: str, ledger_pattern: str = r"(?:^|/)(\d+)/[^/]+$") -> DataFrame:
+def decode_workbooks(files: DataFrame, ledger_pattern: str = LEDGER_PATTERN) -> DataFrame:
+    """Sheet rows of workbooks given as rows of ``path``, which becomes the file name, and ``content``, the file's bytes."""
+    return files.select(F.col("path").alias("rel"), "content").mapInPandas(_decode_batches(ledger_pattern), SHEET_ROWS_SCHEMA)
+
+
+def read_workbooks(spark: SparkSession, folder: str, ledger_pattern: str = LEDGER_PATTERN) -> DataFrame:
     """Sheet rows of every ``.xlsx`` under ``folder``.  The ledger id is
     the number in the file's parent folder name (``<ledger>/<file>``)."""
     root = folder.rstrip("/")
@@ -96,4 +103,4 @@ def read_workbooks(spark: SparkSession, folder: str, ledger_pattern: str = r"(?:
         .load(root)
     )
     rel = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(root.split(":", 1)[-1]) + "/", "")
-    return files.select(rel.alias("rel"), "content").mapInPandas(_decode_batches(ledger_pattern), SHEET_ROWS_SCHEMA)
+    return decode_workbooks(files.select(rel.alias("path"), "content"), ledger_pattern)
