@@ -30,6 +30,8 @@ BLOCK = FANOUT ** BUILT_LEVELS
 #: Fields that a leaf covers, in this order.
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 _TEXTS = ArrayType(StringType())
+#: What tells the trees of the languages apart; never null.
+_TREE = ["named", "language"]
 
 
 def digest(data: str) -> str:
@@ -80,27 +82,31 @@ def append_log(leaves: list[str], height: int) -> list[str]:
     return log
 
 
-def proofs(log: list[str], leaves: int, height: int) -> Iterator[list[str]]:
-    """For every leaf and each level, the digests left and right of its ancestor in their run."""
+def proofs(log: list[str], leaves: int, height: int) -> Iterator[tuple[list[str], list[str]]]:
+    """For every leaf, the digests left and those right of its ancestor in their run, level by level."""
     runs: dict[tuple[int, int], list[str]] = {}
     for level in range(height):
         width = -(-leaves // FANOUT ** level)
         for first in range(0, width, FANOUT):
             runs[level, first // FANOUT] = [log[position(level, i, leaves, height)] for i in range(first, min(first + FANOUT, width))]
     for leaf in range(leaves):
-        path = []
+        left, right = [], []
         for level in range(height):
             at = leaf // FANOUT ** level
             run = runs[level, at // FANOUT]
-            path += ["".join(run[: at % FANOUT]), "".join(run[at % FANOUT + 1:])]
-        yield path
+            left.append("".join(run[: at % FANOUT]))
+            right.append("".join(run[at % FANOUT + 1:]))
+        yield left, right
 
 
-def fold(leaf: str, path: list[str]) -> str:
+def fold(leaf: Column, path: Column) -> Column:
     """The top that follows from a leaf and the digests beside its ancestors."""
-    for i in range(0, len(path), 2):
-        leaf = digest(path[i] + leaf + path[i + 1])
-    return leaf
+    return F.aggregate(path, leaf, lambda node, beside: F.sha2(F.concat(beside["left"], node, beside["right"]), 256))
+
+
+def proof_digest(path: Column) -> Column:
+    """One digest for all the digests that a proof consists of, from the leaf's neighbours upwards."""
+    return F.sha2(F.array_join(F.transform(path, lambda beside: F.concat(beside["left"], beside["right"])), ""), 256)
 
 
 def _build(nodes: DataFrame, tree: list[str]) -> DataFrame:
@@ -129,98 +135,104 @@ def _build(nodes: DataFrame, tree: list[str]) -> DataFrame:
     return written(blocks.mapInArrow(logged, schema), "node-log")
 
 
-def _with_proofs(blocks: DataFrame, tree: list[str], above: DataFrame | None) -> DataFrame:
-    """Every leaf of the blocks with its payload and path to the top; ``above`` has the path of each block's last node."""
+def _with_path_above(blocks: DataFrame, tree: list[str], above: DataFrame | None) -> DataFrame:
+    """Blocks with the digests beside the path from their last node to the top, which ``above`` has for a block's position ``at``."""
     if above is None:
-        blocks = blocks.withColumn("onward", F.array().cast("array<string>"))
-    else:
-        blocks = blocks.join(above.select(*tree, F.col("at").alias("block"), F.col("path").alias("onward")), [*tree, "block"])
-    given = blocks.select(*tree, "leaves", "log", "height", "onward")
+        return blocks.withColumns({side: F.array().cast("array<string>") for side in ("left", "right")})
+    return blocks.join(above.select(*tree, F.col("at").alias("block"), "left", "right"), [*tree, "block"])
+
+
+def _leaves(blocks: DataFrame, *keep: str) -> DataFrame:
+    """Every leaf of some blocks: the columns ``keep``, the fields in ``leaves``, and the digests beside its path to the top."""
+    given = blocks.select(*keep, "leaves", "log", "height", "left", "right")
     item = given.schema["leaves"].dataType.elementType
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 4) for b in batches for at in range(0, len(b), 4)):
             leaves = batch.column("leaves")
             counts = np.diff(leaves.offsets.to_numpy())
-            paths = [
-                path + onward
-                for n, log, height, onward in zip(counts.tolist(), *(batch.column(c).to_pylist() for c in ("log", "height", "onward")), strict=True)
-                for path in proofs(log, n, height)
-            ]
+            lefts, rights = [], []
+            for n, log, height, left, right in zip(counts.tolist(), *(batch.column(c).to_pylist() for c in ("log", "height", "left", "right")), strict=True):
+                for a, b in proofs(log, n, height):
+                    lefts.append(a + left)
+                    rights.append(b + right)
             owner = pa.array(np.repeat(np.arange(len(batch)), counts))
             rows = leaves.flatten()
-            out = {c: batch.column(c).take(owner) for c in tree} | {f.name: rows.field(f.name) for f in item}
-            yield pa.RecordBatch.from_pydict(out | {"path": pa.array(paths, pa.list_(pa.string()))})
+            out = {c: batch.column(c).take(owner) for c in keep} | {f.name: rows.field(f.name) for f in item}
+            yield pa.RecordBatch.from_pydict(out | {"left": pa.array(lefts, pa.list_(pa.string())), "right": pa.array(rights, pa.list_(pa.string()))})
 
-    schema = StructType([*given.select(*tree).schema, *item, StructField("path", _TEXTS)])
+    schema = StructType([*given.select(*keep).schema, *item, StructField("left", _TEXTS), StructField("right", _TEXTS)])
     return given.mapInArrow(found, schema)
 
 
 def _tree(nodes: DataFrame, tree: list[str]) -> tuple[DataFrame, Callable[[DataFrame | None], DataFrame]]:
     """Build trees over ``nodes``.
 
-    Returns the top node of each, and a function that gives every leaf its path, continued by the path of its top if there is a tree above.
+    Returns the top node of each, and a function that gives the lowest blocks with the digests beside their path, up to the top of a tree above if there is one.
     """
     levels = [_build(nodes, tree)]
     top = lambda: levels[-1].select(*tree, F.col("block").alias("at"), F.element_at("log", -1).alias("node"), F.lit(None).cast("string").alias("payload"))
     while not levels[-1].where("block > 0").isEmpty():
         levels.append(_build(top(), tree))
 
-    def paths(above: DataFrame | None) -> DataFrame:
-        for level in reversed(levels):
-            above = _with_proofs(level, tree, above)
-        return above
+    def blocks(above: DataFrame | None) -> DataFrame:
+        for level in reversed(levels[1:]):
+            above = _leaves(_with_path_above(level, tree, above), *tree)
+        return _with_path_above(levels[0], tree, above)
 
-    return top().drop("at", "payload"), paths
-
-
-def _occurrence(rows: DataFrame) -> DataFrame:
-    """Number the rows that share an id, so that each has one counterpart in a copy."""
-    return rows.withColumn("occurrence", F.row_number().over(Window.partitionBy("doc_id").orderBy("leaf")))
+    return top().drop("at", "payload"), blocks
 
 
 def build_manifest(docs: DataFrame) -> DataFrame:
-    """doc_id, lang, leaf, subroot, root and path of every document.
+    """The manifest of some documents: one row for every block of up to 512 leaves, with its part of the log and its path to the root.
 
-    ``path`` has two texts for each level from the leaf up to the root: the digests left and right of the leaf's ancestor in its run of up to eight.
     Leaves of a language are in order of ``doc_id``, null first, then of their digest, so equal rows
     and repeated ids have a defined place.  Languages are in byte order, null first.  A missing value is part of the leaf as such.  Columns other than ``FIELDS`` don't count.
     """
-    tree = ["named", "language"]
     keys = F.col("lang").isNotNull().alias("named"), F.coalesce("lang", F.lit("")).alias("language")
-    leaves = ordinal_within(docs.select(*keys, "doc_id", leaf_digest(*FIELDS).alias("node")), tree, ["doc_id", "node"], "at", kind="long")
-    tops, paths = _tree(leaves.select(*tree, (F.col("at") - 1).alias("at"), "node", F.col("doc_id").alias("payload")), tree)
-    tops = ordinal_within(tops.select(F.lit(0).alias("dataset"), *tree, "node"), ["dataset"], tree, "at", kind="long")
-    root, subroot_paths = _tree(tops.select("dataset", (F.col("at") - 1).alias("at"), "node", F.struct(*tree).alias("payload")), ["dataset"])
+    leaves = ordinal_within(docs.select(*keys, "doc_id", leaf_digest(*FIELDS).alias("node")), _TREE, ["doc_id", "node"], "at", kind="long")
+    tops, blocks = _tree(leaves.select(*_TREE, (F.col("at") - 1).alias("at"), "node", F.col("doc_id").alias("payload")), _TREE)
+    tops = ordinal_within(tops.select(F.lit(0).alias("dataset"), *_TREE, "node"), ["dataset"], _TREE, "at", kind="long")
+    root, top_blocks = _tree(tops.select("dataset", (F.col("at") - 1).alias("at"), "node", F.struct(*_TREE).alias("payload")), ["dataset"])
     subroots = written(
-        subroot_paths(None).join(root.select("dataset", F.col("node").alias("root")), "dataset")
-        .select("payload.*", F.lit(0).cast("long").alias("at"), F.col("node").alias("subroot"), "path", "root"), "subroots"
-    )
-    return (
-        paths(subroots.select(*tree, "at", "path")).join(subroots.drop("at", "path"), tree)
-        .select(F.col("payload").alias("doc_id"), F.when(F.col("named"), F.col("language")).alias("lang"), F.col("node").alias("leaf"), "subroot", "root", "path")
+        _leaves(top_blocks(None), "dataset").join(root.select("dataset", F.col("node").alias("root")), "dataset")
+        .select("payload.*", F.lit(0).cast("long").alias("at"), F.col("node").alias("subroot"), "left", "right", "root"), "subroots"
     )
+    return written(blocks(subroots).join(subroots.select(*_TREE, "subroot", "root"), _TREE), "manifest")
 
 
-def proof_digest(path: Column) -> Column:
-    """One digest for all the digests that a proof consists of, from the leaf's neighbours upwards."""
-    return F.sha2(F.array_join(path, ""), 256)
+def _documents(manifest: DataFrame) -> DataFrame:
+    found = _leaves(manifest, *_TREE, "subroot", "root")
+    lang = F.when(F.col("named"), F.col("language")).alias("lang")
+    copied = [c for c in found.columns if c == "copied"]
+    return found.select(F.col("payload").alias("doc_id"), lang, F.col("node").alias("leaf"), "subroot", "root", F.arrays_zip("left", "right").alias("path"), *copied)
+
+
+def document_proofs(manifest: DataFrame) -> DataFrame:
+    """doc_id, lang, leaf, subroot, root and path of every document of a manifest.
+
+    ``path`` has the digests left and right of the leaf's ancestor in its run of up to eight, for each level from the leaf up to the root.
+    """
+    return _documents(manifest)
+
+
+def _occurrence(rows: DataFrame) -> DataFrame:
+    """Number the rows that share an id, so that each has one counterpart in a copy."""
+    return rows.withColumn("occurrence", F.row_number().over(Window.partitionBy("doc_id").orderBy("leaf")))
 
 
 def verify_copy(manifest: DataFrame, copy: DataFrame) -> DataFrame:
-    """The manifest with ``folded_root`` and ``verified``: whether each document of it is unchanged in ``copy``.
+    """The documents of a manifest with ``folded_root`` and ``verified``: whether each is unchanged in ``copy``.
 
     The root is worked out anew from the copy's document and the manifest's digests beside it.  A document that the copy lacks has a
     null ``folded_root`` and is not verified; documents that only the copy has are left out.  Rows that share an id are compared in order of their leaves.
     """
-    now = _occurrence(copy.select("doc_id", leaf_digest(*FIELDS).alias("leaf"))).select(F.col("doc_id").alias("copy_id"), F.col("occurrence").alias("copy_occurrence"), F.col("leaf").alias("copy_leaf"))
+    given = _occurrence(manifest.select(*_TREE, "block", F.inline("leaves")).select(*_TREE, "block", "at", F.col("node").alias("leaf"), F.col("payload").alias("doc_id")))
+    now = _occurrence(copy.select("doc_id", leaf_digest(*FIELDS).alias("leaf")))
+    now = now.select(F.col("doc_id").alias("copy_id"), F.col("occurrence").alias("copy_occurrence"), F.col("leaf").alias("copied"))
     same = F.col("doc_id").eqNullSafe(F.col("copy_id")) & (F.col("occurrence") == F.col("copy_occurrence"))
-    given = _occurrence(manifest).join(now, same, "left").select(*manifest.columns, "copy_leaf")
-
-    def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            roots = [leaf and fold(leaf, path) for leaf, path in zip(batch.column("copy_leaf").to_pylist(), batch.column("path").to_pylist(), strict=True)]
-            yield batch.drop_columns("copy_leaf").append_column("folded_root", pa.array(roots, pa.string()))
-
-    schema = StructType([*given.drop("copy_leaf").schema, StructField("folded_root", StringType())])
-    return given.mapInArrow(folded, schema).withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
+    found = given.join(now, same, "left").groupBy(*_TREE, "block").agg(F.sort_array(F.collect_list(F.struct("at", "copied"))).alias("copies"))
+    both = F.zip_with("leaves", "copies", lambda leaf, own: leaf.withField("copied", own["copied"]))
+    rows = _documents(manifest.join(found, [*_TREE, "block"]).withColumn("leaves", both))
+    rows = rows.withColumn("folded_root", fold(F.col("copied"), F.col("path"))).drop("copied")
+    return rows.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))

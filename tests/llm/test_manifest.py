@@ -50,11 +50,11 @@ def test_manifest_and_copy(spark):
             for levels, at in ((trees[lang], i), (top, k)):
                 for level in levels[:-1]:
                     first = at // 8 * 8
-                    path += ["".join(level[first:at]), "".join(level[at + 1:first + 8])]
+                    path.append(("".join(level[first:at]), "".join(level[at + 1:first + 8])))
                     at //= 8
             want[row[0]] = (lang, trees[lang][0][i], trees[lang][-1][0], top[-1][0], path)
     made = manifest.build_manifest(docs)
-    assert {r.doc_id: tuple(r)[1:] for r in made.collect()} == want
+    assert {r.doc_id: (*r[1:5], [tuple(b) for b in r.path]) for r in manifest.document_proofs(made).collect()} == want
 
     changed = docs.where("doc_id != 7").withColumn("text", F.when(F.col("doc_id") == 14, "changed").otherwise(F.col("text")))
     found = {r.doc_id: (r.verified, r.folded_root) for r in manifest.verify_copy(made, changed).collect()}
