@@ -84,7 +84,7 @@ def rule_catalog(rules: DataFrame) -> DataFrame:
     ).withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-_RULE_FIELDS = ("ck", "keyword", "category", "subcategory", "type", "confidence", "ov_above", "ov_sub")
+_RULE_FIELDS = ("ck", "keyword", "rule_order", "category", "subcategory", "type", "confidence", "ov_above", "ov_sub")
 
 
 class RuleSet:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import categorize as C
+from ..operators import review as R
+from ..operators import rule_review as RR
 from ..sources.tables import read_table
 
 
@@ -59,3 +61,16 @@ def rule_failure_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
     return C.category_taxonomy(read_table(spark, folder, "keyword_rules"), read_table(spark, folder, "ledger_entries"))
+
+
+def rule_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return RR.rule_conflicts(read_table(spark, folder, "ledger_entries"), _rules(spark, folder))
+
+
+def suggest_rules(spark: SparkSession, folder: str, least_entries: int = RR.LEAST_ENTRIES, least_agreement: float = RR.LEAST_AGREEMENT) -> DataFrame:
+    return RR.suggest_rules(read_table(spark, folder, "ledger_entries"), _rules(spark, folder), least_entries, least_agreement)
+
+
+def backtest_categorizer(spark: SparkSession, folder: str) -> DataFrame:
+    ledger = read_table(spark, folder, "ledger_entries")
+    return RR.backtest_categorizer(ledger, R.scan_labeled_history(ledger), _rules(spark, folder))
