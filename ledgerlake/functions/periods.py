@@ -73,6 +73,12 @@ def period_prefilter(label: str, time_period="time_period", entry_date="entry_da
     return cond
 
 
+def months_left(date) -> Column:
+    """Months from a date's month to December 9999, the last one that a date can name."""
+    d = col_of(date)
+    return (F.lit(9999) - F.year(d)) * 12 + F.lit(12) - F.month(d)
+
+
 def fiscal_year(date) -> Column:
     """Calendar year of the date three months earlier."""
     return F.year(F.add_months(col_of(date), -(FISCAL_START_MONTH - 1)))

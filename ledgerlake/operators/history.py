@@ -118,11 +118,11 @@ VALIDATED_COLUMNS = (
 def amortize_entries(validated: DataFrame) -> DataFrame:
     """Ledger rows for valid new entries; cadence 'A' with divisor N > 1
     spreads over N rows (the first on the entry date, the rest on the first
-    of each following month), each with the full amount."""
+    of each following month), each with the full amount.  Months after the year 9999 get no row."""
     rows = validated.where((F.col("action") == "history.create") & F.col("valid"))
     n = F.when((F.col("cadence") == "A") & (F.col("divide_by") > 1), F.col("divide_by")).otherwise(F.lit(1))
     m, f = money.derive_amounts("amount", "divide_by", "share_ratio")
-    spread = rows.withColumn("k", F.explode(F.sequence(F.lit(0), n - 1)))
+    spread = rows.withColumn("k", F.explode(F.sequence(F.lit(0), F.least(n - 1, periods.months_left("entry_date")))))
     day = F.when(F.col("k") == 0, F.col("entry_date")).otherwise(
         F.add_months(F.trunc("entry_date", "month"), F.col("k"))
     )
@@ -220,7 +220,7 @@ def reamortize_entries(ledger: DataFrame, log: DataFrame) -> tuple[DataFrame, Da
         F.col("r_amount").alias("amount"), F.col("label").alias("time_period"),
         F.col("r_monthly").alias("monthly_amount"), F.col("r_final").alias("final_amount"),
     )
-    added_rows = chosen.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("divide_by") - 1)))
+    added_rows = chosen.withColumn("k", F.explode(F.slice(F.sequence(F.lit(0), F.least(F.col("divide_by") - 1, periods.months_left("entry_date"))), 2, 1 << 30)))
     day = F.add_months(F.trunc("entry_date", "month"), F.col("k"))
     added = added_rows.select(
         F.lit("added").alias("change"), "request_id", F.col("id").alias("target_id"), F.col("k").cast("int").alias("k"),

@@ -4,10 +4,8 @@ outcomes, the run report, and the transaction and message-log changes.
 Duplicates are judged per ledger.  A row with a UPI reference is matched
 on it; any other row on (amount, date, format, merchant) when all four are
 set.  Stored transactions win (smallest id first), then the earliest
-candidate by (received_at, message_id).  Because a candidate judged a
-duplicate is never stored, the composite-key pass only lets stored rows,
-reference-bearing candidates that won their own pass, and composite
-candidates compete.  Both passes are ``min_by`` aggregations, so a hot key
+candidate by (received_at, message_id).  A row has one key only: one with a
+reference never competes for (amount, date, format, merchant).  Both passes are ``min_by`` aggregations, so a hot key
 or ledger is combined map-side before the shuffle; stored rows are first
 semi-joined to the candidates' keys so the full history is never shuffled
 in whole.
@@ -117,13 +115,9 @@ def dedupe(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     # Pass 2: (amount, date, format, merchant) for rows without a reference.
     comp_c = cand.where(F.col("upi_ref").isNull() & _full_composite())
     comp_keys = comp_c.select("ledger_id", *_COMPOSITE).distinct()
-    comp_s = store.where(_full_composite()).join(comp_keys, ["ledger_id", *_COMPOSITE], "left_semi")
-    ref_winners = ref_out.where(~F.col("is_duplicate") & _full_composite()).join(
-        comp_keys, ["ledger_id", *_COMPOSITE], "left_semi"
-    )
+    comp_s = store.where(F.col("upi_ref").isNull() & _full_composite()).join(comp_keys, ["ledger_id", *_COMPOSITE], "left_semi")
     comp_all = (
         comp_s.select("ledger_id", *_COMPOSITE, "message_id", _stored_prio().alias("p"))
-        .unionByName(ref_winners.select("ledger_id", *_COMPOSITE, "message_id", _cand_prio().alias("p")))
         .unionByName(comp_c.select("ledger_id", *_COMPOSITE, "message_id", _cand_prio().alias("p")))
     )
     comp_win = comp_all.groupBy("ledger_id", *_COMPOSITE).agg(F.min_by("message_id", "p").alias("winner"))
@@ -253,3 +247,9 @@ def upsert_message_log(log: DataFrame) -> DataFrame:
         "message_id", "r.ledger_id", "r.processed_at", "r.status", "r.notes"
     )
 
+
+def message_states(log: DataFrame, txns: DataFrame) -> DataFrame:
+    """The current status and reason of every logged message, and the transaction stored for it."""
+    stored = txns.select("message_id", "date", "amount", "merchant", "upi_ref")
+    current = upsert_message_log(log).select("message_id", "ledger_id", "status", F.col("notes").alias("reason"))
+    return current.join(stored, "message_id", "left")

@@ -50,8 +50,6 @@ def optional_text(key: str, body: str = "body") -> Column:
 NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 #: Amounts, ratios and divisors from here on don't fit their columns.
 AMOUNT_LIMIT, RATIO_LIMIT, DIVISOR_LIMIT = 9_999_999_999.995, 99.99995, 2**31 - 1
-#: The longest spread of an annual cost, in months.
-LONGEST_SPREAD = 1200
 
 
 def number(key: str, body: str = "body") -> Column:
@@ -66,9 +64,8 @@ def is_amount(key: str, body: str = "body") -> Column:
 
 
 def has_fitting_divisor(body: str = "body") -> Column:
-    """False for a divisor beyond the column's range, or an annual spread beyond a hundred years."""
-    most = F.when(cadence("cadence", body) == "A", F.lit(LONGEST_SPREAD)).otherwise(F.lit(DIVISOR_LIMIT))
-    return F.coalesce(F.abs(number("divide_by", body)) <= most, F.lit(True))
+    """False for a divisor beyond the column's range."""
+    return F.coalesce(F.abs(number("divide_by", body)) <= DIVISOR_LIMIT, F.lit(True))
 
 
 def has_fitting_ratio(body: str = "body") -> Column:

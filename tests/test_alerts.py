@@ -140,3 +140,31 @@ def test_outcomes_and_rerun(spark):
     assert store.read("bank_txns").count() == txns.count()
     assert store.read("mail_log").count() == 12
     assert {r.reason for r in second.collect()} == {"already processed"}
+
+
+def test_html_text_keeps_what_follows_odd_markup():
+    assert A.plain_text("<script>if (a<b) x()</script>Hello paid") == "Hello paid"
+    assert A.plain_text("<head/>Text <style type='x' />more") == "Text more"
+    assert A.plain_text("<script src=a/b/>hidden</script>shown") == "shown"
+    assert A.plain_text("<p class=it's>a</p> 1 <2 b") == "a 1 <2 b"
+
+
+def test_html_text_takes_time_in_step_with_its_input():
+    import time
+
+    for unclosed in ("<a ", "<!", "<a \"", "<a b='c", "</"):
+        start = time.process_time()
+        A.plain_text(unclosed * (1_000_000 // len(unclosed)))
+        assert time.process_time() - start < 3
+
+
+def test_rows_with_a_reference_are_no_duplicates_by_amount_and_time(spark):
+    # Made-up alerts: "a" and "c" lack a reference; the stored row and "b" have one, and all other fields agree.
+    at, price = dt.datetime(2026, 3, 1), Decimal("10.00")
+    fields = "upi_ref string, amount decimal(12,2), date timestamp, format string, merchant string"
+    row = lambda ref: (ref, price, at, "upi", "SHOP")
+    new = spark.createDataFrame([(m, 1, at + dt.timedelta(minutes=i), *row(ref)) for i, (m, ref) in enumerate([("b", "222"), ("a", None), ("c", None), ("d", "222")])],
+                                f"message_id string, ledger_id long, received_at timestamp, {fields}")
+    stored = spark.createDataFrame([(1, "old", 1, *row("111"))], f"id long, message_id string, ledger_id long, {fields}")
+    got = {r.message_id: (r.key_kind, r.duplicate_of) for r in I.dedupe(new, stored).collect()}
+    assert got == {"b": ("upi_ref", None), "d": ("upi_ref", "b"), "a": ("composite", None), "c": ("composite", "a")}

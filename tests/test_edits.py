@@ -52,6 +52,14 @@ def test_validate_and_amortize(spark):
     assert len([r for r in rows if r.request_id in ("r1", "r2")]) == 2
 
 
+def test_long_annual_spreads(spark):
+    entry = {"entry_date": "2026-12-15", "entry_text": "x", "amount": "10", "cadence": "A"}
+    checked = H.validate_entries(log(spark, [("history.create", None, entry | {"divide_by": n}) for n in (1201, 2_000_000_000)]))
+    assert checked.where("valid").count() == 2
+    last = {r.request_id: r["max(entry_date)"] for r in H.amortize_entries(checked).groupBy("request_id").agg({"entry_date": "max"}).collect()}
+    assert last == {"r0": dt.date(2126, 12, 1), "r1": dt.date(9999, 12, 1)}
+
+
 LEDGER_DDL = (
     "id BIGINT, ledger_id BIGINT, entry_date DATE, entry_text STRING, category STRING, sub_category STRING, "
     "spend_type STRING, amount DECIMAL(12,2), merchant STRING, vpa STRING, upi_ref STRING, time_period STRING, "
@@ -203,10 +211,12 @@ def test_no_number_ends_a_job(spark):
     log = spark.createDataFrame(rows, "request_id string, ledger_id long, seq long, sent_at timestamp, action string, batch_id long, target_id long, body string")
     checked = {r.request_id: (r.valid, r.amount) for r in history.validate_entries(log).collect()}
     for a in actions[:2]:
-        assert [checked[f"{a}-{i}"][0] for i in range(8)] == [True] + [False] * 7
-    assert history.amortize_entries(history.validate_entries(log)).count() == 1
+        # A long annual spread is valid: any divisor from 1 on is.
+        assert [checked[f"{a}-{i}"][0] for i in range(8)] == [i in (0, 6) for i in range(8)]
+    spread = history.amortize_entries(history.validate_entries(log)).groupBy("request_id").count().collect()
+    assert {r.request_id: r["count"] for r in spread} == {"history.create-0": 1, "history.create-6": (9999 - 2026) * 12 + 2}
     assert {r.request_id: r.valid for r in shared_edits.record_payments(log).collect()} == {
         f"shared.payment-{i}": i in (0, 4, 5, 6) for i in range(8)}
     assert len(shared_edits.add_shared_entries(log)[0].collect()) == 8
     fits = log.where("action = 'item.update'").select("seq", requests.has_fitting_numbers().alias("fits")).collect()
-    assert {r.seq for r in fits if r.fits} == {0, 2, 3}
+    assert {r.seq for r in fits if r.fits} == {0, 2, 3, 6}
