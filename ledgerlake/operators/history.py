@@ -147,10 +147,11 @@ def winning_requests(log: DataFrame, action: str, keys: tuple[str, ...] = ("targ
     return reqs.groupBy(*keys).agg(latest.alias("r")).select(*keys, "r.*")
 
 
-def history_edits(ledger: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+def history_edits(ledger: DataFrame, log: DataFrame, latest: bool = True) -> tuple[DataFrame, DataFrame]:
     """(edited rows, rejected edits).  Edited rows have every ledger column
-    after the edit, plus request_id."""
-    wins = winning_requests(log, "history.update")
+    after the edit, plus request_id.  Without ``latest`` every edit gives a
+    row, each as if it were the only one."""
+    wins = winning_requests(log, "history.update") if latest else Q.requests(log, ["history.update"])
     target = ledger.select(*LEDGER_COLUMNS)
     joined = wins.alias("e").join(
         target.alias("t"), (F.col("e.target_id") == F.col("t.id")) & (F.col("e.ledger_id") == F.col("t.ledger_id")), "left"

@@ -267,3 +267,53 @@ def apply_shared_edits(split: DataFrame, log: DataFrame) -> tuple[DataFrame, Dat
         balance.alias("balance"), "settled", settled_at.alias("settled_at"), "is_ignored",
     )
     return out, rejected
+
+
+# -- the table after such changes ---------------------------------------------
+
+
+def _patched(split: DataFrame, new: DataFrame) -> DataFrame:
+    """``split`` with the columns of ``new`` replaced in the rows that ``new`` names by id."""
+    renamed = new.select("id", *(F.col(c).alias(f"new_{c}") for c in new.columns if c != "id"))
+    touched = split.join(renamed, "id").select(*(F.col(f"new_{c}" if f"new_{c}" in renamed.columns else c).alias(c) for c in split.columns))
+    return split.join(new.select("id"), "id", "left_anti").select(*split.columns).unionByName(touched)
+
+
+EDITED_COLUMNS = ("paid_by", "owed_by", "share_ratio", "share_a", "share_b", "balance", "settled", "settled_at", "is_ignored")
+
+
+def with_shared_edits(split: DataFrame, final: DataFrame) -> DataFrame:
+    """The table after ``apply_shared_edits`` gave the ``final`` state of the rows it touched."""
+    kept = split.join(final.where("deleted").select("id"), "id", "left_anti")
+    return _patched(kept, final.where("not deleted").select("id", *EDITED_COLUMNS))
+
+
+def with_synced_mirrors(split: DataFrame, changes: DataFrame) -> DataFrame:
+    """The table after the updates and deletions of ``sync_shared``."""
+    kept = split.join(changes.where("change = 'deleted'").select(F.col("mirror_id").alias("id")), "id", "left_anti")
+    return _patched(kept, changes.where("change = 'updated'").select(
+        F.col("mirror_id").alias("id"), "paid_by", "amount", "monthly_amount", "share_ratio", "share_a", "share_b",
+        "balance", "entry_date", "merchant", "category", "subcategory", "entry_text",
+    ))
+
+
+def inserted_mirrors(changes: DataFrame, created_at: dt.datetime) -> DataFrame:
+    """The new rows (without id) of ``sync_shared``."""
+    return changes.where("change = 'inserted'").select(
+        "history_id", "ledger_id", "paid_by", F.lit(PARTY_B).alias("owed_by"), "amount", "monthly_amount",
+        "share_ratio", "share_a", "share_b", "balance", "entry_date", "merchant", "category", "subcategory",
+        "entry_text", F.lit(False).alias("settled"), F.lit(None).cast("timestamp").alias("settled_at"),
+        F.lit(False).alias("is_manual"), F.lit(False).alias("is_payment"), F.lit(False).alias("is_ignored"),
+        F.lit(created_at).cast("timestamp").alias("created_at"),
+    )
+
+
+def manual_rows(accepted: DataFrame) -> DataFrame:
+    """split_entries rows (without id) for the accepted entries of ``add_shared_entries``."""
+    return accepted.select(
+        "request_id", "entry_no", "ledger_id", F.lit(None).cast("bigint").alias("history_id"), "paid_by", "owed_by",
+        "amount", F.col("amount").alias("monthly_amount"), "share_ratio", "share_a", "share_b", "balance",
+        "entry_date", "merchant", "category", "subcategory", F.lit(None).cast("string").alias("entry_text"),
+        "settled", F.when(F.col("settled"), F.col("sent_at")).alias("settled_at"), F.lit(True).alias("is_manual"),
+        F.lit(False).alias("is_payment"), F.lit(False).alias("is_ignored"), F.col("sent_at").alias("created_at"),
+    )

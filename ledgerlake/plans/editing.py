@@ -161,29 +161,9 @@ def apply_history_edits(spark: SparkSession, folder: str, root: str | None = Non
 
 def _write_mirror_sync(store: TableStore, changes: DataFrame, removed_ledger_ids: DataFrame, as_of: dt.datetime) -> None:
     split = store.read("split_entries")
-    cols = list(split.columns)
-    gone = changes.where(F.col("change") == "deleted").select(F.col("mirror_id").alias("id"))
-    gone = gone.unionByName(split.join(removed_ledger_ids.withColumnRenamed("id", "history_id"), "history_id")
-                            .select("id"))
-    updated = changes.where(F.col("change") == "updated")
-    upd = updated.select(
-        F.col("mirror_id").alias("id"), "paid_by", "amount", "monthly_amount", "share_ratio", "share_a", "share_b",
-        "balance", "entry_date", "merchant", "category", "subcategory", "entry_text",
-    )
-    refreshed_cols = [c for c in upd.columns if c != "id"]
-    base = split.join(upd.select("id").withColumn("_u", F.lit(True)), "id", "left")
-    untouched = base.where(F.col("_u").isNull()).drop("_u")
-    touched = split.join(upd, "id").select(*[upd[c] if c in refreshed_cols else split[c] for c in cols])
-    kept = untouched.unionByName(touched.select(*cols)).join(gone, "id", "left_anti")
-    inserted = changes.where(F.col("change") == "inserted").select(
-        "history_id", "ledger_id", "paid_by", F.lit(S.PARTY_B).alias("owed_by"), "amount", "monthly_amount",
-        "share_ratio", "share_a", "share_b", "balance", "entry_date", "merchant", "category", "subcategory",
-        "entry_text", F.lit(False).alias("settled"), F.lit(None).cast("timestamp").alias("settled_at"),
-        F.lit(False).alias("is_manual"), F.lit(False).alias("is_payment"), F.lit(False).alias("is_ignored"),
-        F.lit(as_of).cast("timestamp").alias("created_at"),
-    )
-    inserted = with_new_ids(inserted, store.max_id("split_entries"), ["history_id"])
-    store.replace("split_entries", _materialize(kept.unionByName(inserted.select(*cols)), "split"))
+    kept = split.join(removed_ledger_ids.withColumnRenamed("id", "history_id"), "history_id", "left_anti").select(*split.columns)
+    inserted = with_new_ids(SE.inserted_mirrors(changes, as_of), store.max_id("split_entries"), ["history_id"])
+    store.replace("split_entries", _materialize(SE.with_synced_mirrors(kept, changes).unionByName(inserted.select(*split.columns)), "split"))
 
 
 def reamortize_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,13 +231,7 @@ def add_shared_entries(spark: SparkSession, folder: str, root: str | None = None
     store = _store(spark, folder, root)
     accepted, _ = SE.add_shared_entries(store.read("edit_requests"))
     accepted = _materialize(accepted, "shared-entries")
-    rows = accepted.select(
-        "request_id", "entry_no", "ledger_id", F.lit(None).cast("bigint").alias("history_id"), "paid_by", "owed_by",
-        "amount", F.col("amount").alias("monthly_amount"), "share_ratio", "share_a", "share_b", "balance",
-        "entry_date", "merchant", "category", "subcategory", F.lit(None).cast("string").alias("entry_text"),
-        "settled", F.when(F.col("settled"), F.col("sent_at")).alias("settled_at"), F.lit(True).alias("is_manual"),
-        F.lit(False).alias("is_payment"), F.lit(False).alias("is_ignored"), F.col("sent_at").alias("created_at"),
-    )
+    rows = SE.manual_rows(accepted)
     _append_split(store, rows, ["request_id", "entry_no"])
     return accepted.select(
         "request_id", "entry_no", "ledger_id", "entry_date", "paid_by", "owed_by", "amount", "share_ratio",
@@ -283,12 +257,7 @@ def apply_shared_edits(spark: SparkSession, folder: str, root: str | None = None
     split = store.read("split_entries")
     final, _ = SE.apply_shared_edits(split, store.read("edit_requests"))
     final = _materialize(final, "shared-final")
-    cols = list(split.columns)
-    changed = ("paid_by", "owed_by", "share_ratio", "share_a", "share_b", "balance", "settled", "settled_at", "is_ignored")
-    live = final.where(~F.col("deleted"))
-    others = split.join(final.select("id"), "id", "left_anti")
-    patched = split.join(live, "id").select(*[live[c] if c in changed else split[c] for c in cols])
-    store.replace("split_entries", _materialize(others.unionByName(patched.select(*cols)), "split"))
+    store.replace("split_entries", _materialize(SE.with_shared_edits(split, final), "split"))
     return final
 
 
@@ -305,101 +274,3 @@ def merge_recurring(spark: SparkSession, folder: str, root: str | None = None) -
         "request_id", "action", "target_id", "result", "entry_text", "amount", "cadence", "divide_by",
         "shared_expense", "share_ratio", "active", "last_generated",
     )
-
-
-
-# -- the whole request log ------------------------------------------------------------
-
-
-def complete_requested(store: TableStore, as_of: dt.datetime, zone: str, scope: dt.date) -> DataFrame:
-    """Complete the reviewed batches named by 'batch.complete' requests."""
-    from ..operators import requests as Q
-
-    named = Q.requests(store.read("edit_requests"), ["batch.complete"]).select(F.col("batch_id").alias("id")).distinct()
-    batches = store.read("review_batches")
-    others = batches.join(named, "id", "left_anti").withColumn(
-        "status", F.when(F.col("status") == "reviewed", F.lit("reviewed-held")).otherwise(F.col("status")))
-    chosen = batches.join(named, "id", "left_semi")
-    store.replace("review_batches", _materialize(others.unionByName(chosen), "batches-held"))
-    rows = complete_into(store, as_of, zone, scope)
-    restored = store.read("review_batches").withColumn(
-        "status", F.when(F.col("status") == "reviewed-held", F.lit("reviewed")).otherwise(F.col("status")))
-    store.replace("review_batches", _materialize(restored, "batches"))
-    return rows
-
-
-def replay_into(store: TableStore, as_of: dt.datetime = defaults.AS_OF, zone: str = defaults.BANK_ZONE,
-                scope: dt.date = defaults.SHARED_SCOPE_DATE) -> DataFrame:
-    """Apply every request of the log to the store, one action family at a
-    time in the order a reviewer's day runs: batch commands, item edits and
-    removals, completions, new and edited and deleted ledger rows, shared
-    entries, payments and edits, and recurring definitions.  Within a
-    family requests apply in seq order.  Returns (table, rows) afterwards."""
-    spark = store.spark
-    log = store.read("edit_requests")
-    batches, items = store.read("review_batches"), store.read("review_items")
-    commands = _materialize(RE.batch_commands(batches, log), "commands")
-    new_batches, new_items = RE.batches_after_commands(batches, items, commands)
-    store.replace("review_items", _materialize(new_items, "items"))
-    store.replace("review_batches", _materialize(new_batches, "batches"))
-    edited_items, _ = RE.item_edits(store.read("review_items"), log)
-    store.replace("review_items", _materialize(edited_items, "items"))
-    ex, items2, batches2, _ = RE.item_removals(store.read("review_items"), store.read("review_batches"),
-                                               store.read("txn_exclusions"), log)
-    store.replace("txn_exclusions", _materialize(ex, "exclusions"))
-    store.replace("review_items", _materialize(items2, "items"))
-    store.replace("review_batches", _materialize(batches2, "batches"))
-    complete_requested(store, as_of, zone, scope)
-    rows = _materialize(H.amortize_entries(H.validate_entries(log)), "amortized")
-    append_ledger_rows(store, rows, ["request_id", "k"], as_of, scope)
-    ledger, split = store.read("ledger_entries"), store.read("split_entries")
-    edited, _ = H.history_edits(ledger, log)
-    edited = _materialize(edited, "edited")
-    changes, _ = H.reamortize_entries(ledger, log)
-    changes = _materialize(changes, "reamortized")
-    added = _materialize(H.reamortized_rows(ledger, log), "reamortized-rows")
-    mirror_changes = _materialize(SE.sync_shared(edited, split, scope), "mirror-changes")
-    removed_ids = changes.where(F.col("change") == "removed").select(F.col("removed_id").alias("id")).distinct()
-    cols = list(ledger.columns)
-    new_ledger = (ledger.join(edited.select("id"), "id", "left_anti").unionByName(edited.select(*cols))
-                  .join(removed_ids, "id", "left_anti"))
-    store.replace("ledger_entries", _materialize(new_ledger, "ledger"))
-    append_ledger_rows(store, added, ["target_id", "k"], as_of, scope)
-    _write_mirror_sync(store, mirror_changes, removed_ids, as_of)
-    ledger, split = store.read("ledger_entries"), store.read("split_entries")
-    removed = _materialize(H.delete_history(ledger, split, log), "removed")
-    store.replace("ledger_entries", _materialize(
-        ledger.join(removed.where(F.col("source") == "ledger_entries").select("id"), "id", "left_anti"), "ledger"))
-    store.replace("split_entries", _materialize(
-        split.join(removed.where(F.col("source") == "split_entries").select("id"), "id", "left_anti"), "split"))
-    accepted, _ = SE.add_shared_entries(log)
-    accepted = _materialize(accepted, "shared-entries")
-    _append_split(store, accepted.select(
-        "request_id", "entry_no", "ledger_id", F.lit(None).cast("bigint").alias("history_id"), "paid_by", "owed_by",
-        "amount", F.col("amount").alias("monthly_amount"), "share_ratio", "share_a", "share_b", "balance",
-        "entry_date", "merchant", "category", "subcategory", F.lit(None).cast("string").alias("entry_text"),
-        "settled", F.when(F.col("settled"), F.col("sent_at")).alias("settled_at"), F.lit(True).alias("is_manual"),
-        F.lit(False).alias("is_payment"), F.lit(False).alias("is_ignored"), F.col("sent_at").alias("created_at"),
-    ), ["request_id", "entry_no"])
-    payments = _materialize(SE.record_payments(log), "payments")
-    _append_split(store, SE.payment_rows(payments), ["request_id"])
-    split = store.read("split_entries")
-    final, _ = SE.apply_shared_edits(split, log)
-    final = _materialize(final, "shared-final")
-    changed = ("paid_by", "owed_by", "share_ratio", "share_a", "share_b", "balance", "settled", "settled_at", "is_ignored")
-    live = final.where(~F.col("deleted"))
-    scols = list(split.columns)
-    patched = split.join(live, "id").select(*[live[c] if c in changed else split[c] for c in scols])
-    store.replace("split_entries", _materialize(
-        split.join(final.select("id"), "id", "left_anti").unionByName(patched.select(*scols)), "split"))
-    defs = store.read("recurring_defs")
-    rchanges = _materialize(RE.recurring_changes(defs, log), "recurring-changes")
-    store.replace("recurring_defs", _materialize(RE.merged_definitions(defs, rchanges, store.max_id("recurring_defs")), "recurring"))
-    tables = ("review_batches", "review_items", "txn_exclusions", "ledger_entries", "split_entries", "recurring_defs")
-    counts = [(t, store.read(t).count()) for t in tables]
-    return spark.createDataFrame(counts, "table string, rows bigint")
-
-
-def replay_edit_requests(spark: SparkSession, folder: str, root: str | None = None,
-                         as_of: dt.datetime = defaults.AS_OF) -> DataFrame:
-    return replay_into(_store(spark, folder, root), as_of)
