@@ -21,7 +21,7 @@ from ..sources.tables import read_table
 
 WIDTH_BITS = 15
 WIDTH = 1 << WIDTH_BITS
-#: The model is fitted on about this many documents of each language; document frequencies count all of them.
+#: The model is fitted on about this many different texts of each language; document frequencies count all documents.
 SAMPLE_PER_LANGUAGE = 2000
 UNDETERMINED = "und"
 
@@ -121,10 +121,14 @@ def fit_languages(docs: DataFrame, usable: Column, per_language: int = SAMPLE_PE
     """Fit on the text and ``lang`` of the documents for which ``usable`` holds.
 
     Document frequencies count every usable document.  The weights are fitted on about
-    ``per_language`` documents of each language, chosen by a hash of the text, so that reruns agree.
+    ``per_language`` different texts of each language, chosen by a hash of the text, so that reruns agree.  A language with fewer
+    texts than that, but many documents, has its texts used several times.
     """
     usable_docs = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in usable_docs.groupBy("lang").count().collect()}
+    mark = F.xxhash64("text", F.lit(11))
+    texts = usable_docs.groupBy("lang", mark.alias("mark")).agg(F.count(F.lit(1)).alias("n"))
+    sizes = {r["lang"]: (r["n"], r["texts"]) for r in texts.groupBy("lang").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("texts")).collect()}
+    counts = {lang: n for lang, (n, _) in sizes.items()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.ones(WIDTH), np.zeros((WIDTH, 0)))
@@ -132,8 +136,8 @@ def fit_languages(docs: DataFrame, usable: Column, per_language: int = SAMPLE_PE
     for r in usable_docs.mapInArrow(_document_frequencies, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).toLocalIterator():
         idf[r["feature"]] = np.log((1 + sum(counts.values())) / (1 + r["n"])) + 1
 
-    place = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1 << 30)) / (1 << 30)
-    share = F.create_map(*(F.lit(v) for k in languages for v in (k, min(1.0, per_language / counts[k]))))
+    place = F.pmod(mark, F.lit(1 << 30)) / (1 << 30)
+    share = F.create_map(*(F.lit(v) for k in languages for v in (k, min(1.0, per_language / sizes[k][1]))))
     schema = "lang string, place double, at binary, x binary"
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,16 +148,21 @@ def fit_languages(docs: DataFrame, usable: Column, per_language: int = SAMPLE_PE
                 "at": [at.astype(np.int32).tobytes() for at, _ in rows], "x": [x.astype(np.float32).tobytes() for _, x in rows],
             })
 
-    sample = usable_docs.withColumn("place", place).where(F.col("place") < share[F.col("lang")]).mapInArrow(sampled, schema)
-    number = {k: i for i, k in enumerate(languages)}
-    rows = [
-        (np.frombuffer(r["at"], np.int32), np.frombuffer(r["x"], np.float32).astype(float), number[r["lang"]])
-        for r in sorted(sample.collect(), key=lambda r: (hash(r["place"] * 997 % 1), r["place"], r["lang"]))
-    ]
-    held = len(rows) // 5
-    weights = train_ftrl(rows[held:], len(languages))
-    logits = np.array([x @ weights[at] for at, x, _ in rows[:held]]).reshape(held, len(languages))
-    return LanguageModel(languages, idf, weights, fit_temperature(logits, np.array([y for *_, y in rows[:held]], int)))
+    chosen = usable_docs.withColumn("place", place).where(F.col("place") < share[F.col("lang")])
+    sample = chosen.groupBy("lang", "place").agg(F.any_value("text").alias("text")).mapInArrow(sampled, schema)
+    found: dict[str, list] = {lang: [] for lang in languages}
+    for r in sorted(sample.collect(), key=lambda r: r["place"]):
+        found[r["lang"]].append((r["place"], np.frombuffer(r["at"], np.int32), np.frombuffer(r["x"], np.float32).astype(float)))
+    # A fifth of each language's texts is held back; a language with fewer than five has none to spare.
+    held, rows = [], []
+    for y, lang in enumerate(languages):
+        own, spare = found[lang], len(found[lang]) // 5
+        held += [(at, x, y) for _, at, x in own[:spare]]
+        times = max(1, min(per_language, counts[lang]) // max(1, len(own)))
+        rows += [((p * 997 + i * 0.6180339887) % 1, y, at, x) for p, at, x in own[spare:] for i in range(times)]
+    weights = train_ftrl([(at, x, y) for _, y, at, x in sorted(rows, key=lambda r: r[:2])], len(languages))
+    logits = np.array([x @ weights[at] for at, x, _ in held]).reshape(len(held), len(languages))
+    return LanguageModel(languages, idf, weights, fit_temperature(logits, np.array([y for *_, y in held], int)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *keep: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .components import connected_components
 from .tables import written
-from .tokens import encode, mix, shingle_hashes, word_hashes
+from .tokens import encode, mix, parts, shingle_hashes, word_hashes
 
 WORDS = 5
 #: Least similarity in percent.
@@ -69,7 +69,7 @@ def enough(overlap: int, n: int, m: int, percent: int = PERCENT) -> bool:
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in parts(batches):
         rows = [(set_key(s), len(s), parity(s)) for s in shingle_sets(batch.column("text").to_pylist())]
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch.column("doc_id"), "key": pa.array([r[0] for r in rows], pa.int64()),
@@ -80,7 +80,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _common_shingles(docs: DataFrame) -> np.ndarray:
     """Shingles found in several documents of a bounded sample, the commonest last."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             for own in shingle_sets(batch.column("text").to_pylist()):
                 yield pa.RecordBatch.from_pydict({"shingle": pa.array(own.view(np.int64))})
 
@@ -102,7 +102,7 @@ def _short_lists(docs: DataFrame) -> DataFrame:
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, ranks = shared.value
-        for batch in batches:
+        for batch in parts(batches):
             rows = {}
             for own in shingle_sets(batch.column("text").to_pylist()):
                 key = set_key(own)
@@ -122,7 +122,7 @@ def _short_lists(docs: DataFrame) -> DataFrame:
 def _tested(test, *columns: str):
     """An Arrow function that keeps the pairs for which ``test`` holds."""
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, len(b), 500)):
             given = [batch.column(c).to_pylist() for c in columns]
             yield batch.select(["a", "b"]).filter(pa.array([test(*row) for row in zip(*given, strict=True)], pa.bool_()))
 
@@ -158,7 +158,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     lists = written(lists.join(heads, "shingle").distinct(), "short-lists")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             low = [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in shingle_sets(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_pydict({"key": batch.column("key"), "shingles": pa.array(low, pa.binary())})
 

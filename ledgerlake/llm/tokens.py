@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 GROUP_BYTES = 1 << 20
 
@@ -65,6 +67,15 @@ def grouped(texts: Sequence[bytes], limit: int = GROUP_BYTES) -> Iterator[tuple[
         yield first, len(texts)
 
 
+def parts(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 4 * GROUP_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into rows of about ``limit`` bytes of text, so that what is made of them stays small as well."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        edges = np.flatnonzero(np.diff((np.cumsum(sizes) - 1) // limit)) + 1
+        for first, last in zip([0, *edges], [*edges, len(batch)]):
+            yield batch.slice(first, last - first)
+
+
 def encode(texts: Sequence[str | None]) -> list[bytes]:
     return [t.encode("utf-8", "surrogatepass") if t else b"" for t in texts]
 

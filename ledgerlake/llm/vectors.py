@@ -32,8 +32,6 @@ SUBSPACES = 8
 CODES = 64
 #: Entries of one list that a task compares with as many queries; longer lists are cut into blocks.
 BLOCK = 2000
-#: A near duplicate moves towards another list by a random part of its distance; this many standard deviations are covered.
-SPREAD = 4.0
 
 
 def k_means(x: np.ndarray, k: int, turns: int = 8, seed: int = 1) -> np.ndarray:
@@ -71,7 +69,8 @@ class VectorIndex:
         """Per vector, the lists that its near duplicates can fall into, its own first."""
         far = distances(x, self.centres)
         own = far.argmin(1)
-        slack = 2 * min(1.0, SPREAD / np.sqrt(x.shape[1])) * self.reach * self.apart[own]
+        # A near duplicate is at most ``reach`` away, also if it lies straight towards the other centroid.
+        slack = 2 * self.reach * self.apart[own]
         near = far - far[np.arange(len(x)), own][:, None] <= slack
         return [np.concatenate([[o], np.setdiff1d(np.flatnonzero(row), o)]) for o, row in zip(own, near, strict=True)]
 

@@ -176,6 +176,24 @@ def test_vectors(spark):
     }
 
 
+def test_vectors_between_two_lists(spark):
+    # Invented groups of vectors, and pairs that lie on the line from one group's centre to another's.
+    import numpy as np
+
+    draw = np.random.default_rng(8)
+    centres = draw.normal(size=(30, 64))
+    centres /= np.linalg.norm(centres, axis=1)[:, None]
+    x = [c + draw.normal(size=64) * 0.06 for c in centres for _ in range(40)]
+    for a, b in zip(centres[:20], centres[1:]):
+        step = (b - a) / np.linalg.norm(b - a)
+        x += [(a + b) / 2 - 0.06 * step, (a + b) / 2 + 0.06 * step]
+    x = np.array(x)
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    close = (unit @ unit.T >= 0.98) & ~np.eye(len(x), dtype=bool)
+    got = vectors.link_vectors(spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: r.n_links for r in got} == dict(enumerate(close.sum(1).tolist())) and close[1200:].any(1).all()
+
+
 def test_pages(spark):
     site = "<header>Site</header><div class='cookie-notice'>We use</div>"
     repeated = "<div>Read our magazine every day and tell all of your friends about it</div>"
@@ -230,6 +248,19 @@ def test_languages_without_letters_or_labels(spark):
     assert {r.lang_pred for r in language.identify_languages(rows, model).collect()} == {"und"}
 
 
+def test_a_language_of_copies_is_learned(spark):
+    # Two invented texts in a language of their own, each many times, among many different ones of another.
+    from pyspark.sql import functions as F
+
+    draw = random.Random(9)
+    other = [" ".join("".join(draw.choice("abcdefgh") for _ in range(5)) for _ in range(20)) for _ in range(600)]
+    rows = [(i, t, "aa") for i, t in enumerate(other)] + [(1000 + i, ("mno pqr mon", "rqp nom opq")[i % 2], "mm") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    model = language.fit_languages(docs, F.lit(True), 100)
+    found = language.identify_languages(docs, model).groupBy((F.col("doc_id") >= 1000).alias("copy"), "lang_pred").count().collect()
+    assert {tuple(r) for r in found} == {(False, "aa", 600), (True, "mm", 600)}
+
+
 def test_quality_on_held_out_rows(spark, sf_dir):
     rows = quality.document_quality(spark, sf_dir).join(spark.read.parquet(f"{sf_dir}/labels.parquet"), "doc_id").where("held_out").collect()
     assert sum(r.quality == r.predicted for r in rows) >= 0.9 * len(rows) and all(0 <= r.score <= 1 for r in rows)
