@@ -114,20 +114,15 @@ def _build(nodes: DataFrame, tree: list[str]) -> DataFrame:
 
     ``nodes`` has the columns of ``tree`` (never null), ``at`` (position in the tree, from 0), ``node`` and ``payload``.
     """
-    sizes = nodes.groupBy(*tree).agg(F.count(F.lit(1)).alias("size"))
-    blocks = (
-        nodes.join(sizes, tree)
-        .groupBy(*tree, "size", F.floor(F.col("at") / BLOCK).alias("block"))
-        .agg(F.sort_array(F.collect_list(F.struct("at", "node", "payload"))).alias("leaves"))
-    )
+    blocks = nodes.groupBy(*tree, F.floor(F.col("at") / BLOCK).alias("block")).agg(F.sort_array(F.collect_list(F.struct("at", "node", "payload"))).alias("leaves"))
 
     def logged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 16) for b in batches for at in range(0, len(b), 16)):
             logs, heights = [], []
-            for size, leaves in zip(batch.column("size").to_pylist(), batch.column("leaves"), strict=True):
-                own = pa.array(leaves.values.field("node")).to_pylist()
-                # A tree of several blocks goes on above them, so that each is built to its full height.
-                heights.append(BUILT_LEVELS if size > BLOCK else height_of(size))
+            for block, leaves in zip(batch.column("block").to_pylist(), batch.column("leaves"), strict=True):
+                own = leaves.values.field("node").to_pylist()
+                # The last of several blocks is built to the height of the others.  A first block that isn't full is the only one.
+                heights.append(BUILT_LEVELS if block else height_of(len(own)))
                 logs.append(append_log(own, heights[-1]))
             yield batch.append_column("height", pa.array(heights, pa.int32())).append_column("log", pa.array(logs, pa.list_(pa.string())))
 
