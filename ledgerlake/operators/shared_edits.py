@@ -143,7 +143,7 @@ def add_shared_entries(log: DataFrame, default_ratio: float = 0.7) -> tuple[Data
 
 def record_payments(log: DataFrame) -> DataFrame:
     """Settlement requests, validated; valid ones carry the payment row's
-    values."""
+    values, rejected ones NULLs in their place."""
     reqs = Q.requests(log, ["shared.payment"])
     date_text = strip_ws(F.coalesce(Q.field("entry_date"), F.lit("")))
     day = Q.iso_date("entry_date")
@@ -162,12 +162,9 @@ def record_payments(log: DataFrame) -> DataFrame:
     valid = reason.isNull()
     return reqs.select(
         "request_id", "ledger_id", valid.alias("valid"), reason.alias("reject_reason"),
-        day.alias("entry_date"),
-        F.when(payer.isin(PARTY_A, PARTY_B), payer).alias("paid_by"),
-        F.when(payer.isin(PARTY_A, PARTY_B), debtor).alias("owed_by"),
-        Q.money_of(amount).alias("amount"),
-        F.when(valid, Q.money_of(amount)).alias("balance"),
-        Q.optional_text("note").alias("entry_text"),
+        F.when(valid, day).alias("entry_date"), F.when(valid, payer).alias("paid_by"), F.when(valid, debtor).alias("owed_by"),
+        F.when(valid, Q.money_of(amount)).alias("amount"), F.when(valid, Q.money_of(amount)).alias("balance"),
+        F.when(valid, F.coalesce(Q.optional_text("note"), F.lit("Payment"))).alias("entry_text"),
         "sent_at",
     )
 

@@ -22,9 +22,9 @@ WITH r AS (
                  WHEN owed = payer THEN 'same_party' END AS reason
   FROM g
 )
-SELECT request_id, ledger_id, reason IS NULL AS valid, reason AS reject_reason, day AS entry_date,
-       CASE WHEN payer IN ('A', 'B') THEN payer END AS paid_by,
-       CASE WHEN payer IN ('A', 'B') THEN owed END AS owed_by,
-       CAST(ROUND(CAST(amt AS DECIMAL(38,10)), 2) AS DECIMAL(12,2)) AS amount,
+SELECT request_id, ledger_id, reason IS NULL AS valid, reason AS reject_reason, CASE WHEN reason IS NULL THEN day END AS entry_date,
+       CASE WHEN reason IS NULL THEN payer END AS paid_by,
+       CASE WHEN reason IS NULL THEN owed END AS owed_by,
+       CASE WHEN reason IS NULL THEN CAST(ROUND(CAST(amt AS DECIMAL(38,10)), 2) AS DECIMAL(12,2)) END AS amount,
        CASE WHEN reason IS NULL THEN CAST(ROUND(CAST(amt AS DECIMAL(38,10)), 2) AS DECIMAL(12,2)) END AS balance
 FROM v
