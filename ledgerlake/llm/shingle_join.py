@@ -2,15 +2,17 @@
 
 Two documents link when their shingle sets have a Jaccard similarity of 0.8 or
 more.  So a document with n shingles shares at least T = ceil(0.8 n) with every partner.
-The search for that many common entries follows DivideSkip: set the T - 1 longest inverted lists aside.  A partner then
-occurs at least once in the other, short lists, which Spark merges by
-sorting on the shingle.  The long lists are never merged: each
-candidate's sorted set is probed for them by binary search, and
+The search for that many common entries follows DivideSkip: set the T - k longest inverted lists of each document aside.
+A partner then occurs at least k times in the other, short lists, which Spark merges by
+sorting on the shingle.  The long lists are never merged: the sets of each
+candidate pair are probed for each other's shingles by binary search, and
 pairs that reach the required overlap stay.
 
+Which lists are long is counted over all documents, in a table of fixed size.
+
 Documents with equal sets are one entry throughout.  Groups of near copies are
-not expanded into pairs: every entry is first tested against one partner, and
-later only pairs between different components are.
+not expanded into pairs: in a few turns every entry is tested against one partner of another component, and
+only then all pairs that are still in different components are.
 """
 
 from __future__ import annotations
@@ -30,9 +32,13 @@ from .tokens import encode, mix, parts, shingle_hashes, word_hashes
 WORDS = 5
 #: Least similarity in percent.
 PERCENT = 80
-#: List lengths are estimated on about this many documents.  They only order the lists; any order gives the same links.
-SAMPLE_DOCUMENTS = 5000
-COMMON_IN_SAMPLE = 3
+#: A pair must meet in this many short lists.  Sets of up to three shingles have no partners but equal ones.
+MATCHES = 4
+#: The lengths of all lists are added up in this many places, by the last bits of the shingle.
+PLACES = 1 << 21
+_SLICE = 1 << 15
+#: Turns that test one partner of each entry.  They save work only: all pairs left are tested afterwards.
+TURNS = 4
 
 
 def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -77,46 +83,55 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def _common_shingles(docs: DataFrame) -> np.ndarray:
-    """Shingles found in several documents of a bounded sample, the commonest last."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def list_lengths(docs: DataFrame) -> np.ndarray:
+    """How often the shingles of each place occur in all documents.
+
+    Shingles that share a place add up.  That only changes the order in which lists are set aside, and any order gives the same links.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(PLACES, np.int64)
         for batch in parts(batches):
-            for own in shingle_sets(batch.column("text").to_pylist()):
-                yield pa.RecordBatch.from_pydict({"shingle": pa.array(own.view(np.int64))})
+            shingles, _ = shingle_hashes(*word_hashes(encode(batch.column("text").to_pylist())), WORDS)
+            counts += np.bincount((shingles & np.uint64(PLACES - 1)).astype(np.int64), minlength=PLACES)
+        for at in range(0, PLACES, _SLICE):
+            own = counts[at: at + _SLICE]
+            yield pa.RecordBatch.from_pydict({"at": pa.array([at], pa.int32()), "counts": pa.array([own.astype(np.min_scalar_type(own.max())).tobytes()], pa.binary())})
 
-    total = max(docs.count(), 1)
-    place = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 30)) / (1 << 30)
-    found = (
-        docs.where(place < SAMPLE_DOCUMENTS / total).select("text").mapInArrow(sets, "shingle long")
-        .groupBy("shingle").count().where(F.col("count") >= COMMON_IN_SAMPLE)
-    )
-    rows = sorted((r["count"], r["shingle"]) for r in found.collect())
-    return np.array([s for _, s in rows], np.int64).view(np.uint64)
+    def added(table: pa.Table) -> pa.Table:
+        total = np.zeros(_SLICE, np.int64)
+        for own in table.column("counts").to_pylist():
+            total += np.frombuffer(own, f"u{len(own) // _SLICE}")
+        return pa.table({"at": table.column("at")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    form = "at int, counts binary"
+    lengths = np.zeros(PLACES, np.int64)
+    for row in docs.select("text").mapInArrow(counted, form).groupBy("at").applyInArrow(added, form).collect():
+        lengths[row["at"]: row["at"] + _SLICE] = np.frombuffer(row["counts"], np.int64)
+    return lengths
+
+
+def short_lists(own: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The shingles of a set whose lists are merged: all but the T - ``MATCHES`` with the longest lists."""
+    merged = len(own) - -(-PERCENT * len(own) // 100) + MATCHES
+    return own[np.argsort(lengths[(own & np.uint64(PLACES - 1)).astype(np.int64)], kind="stable")[:merged]]
 
 
 def _short_lists(docs: DataFrame) -> DataFrame:
-    """``key`` and ``shingle`` for the shingles of every document whose lists are merged."""
-    common = _common_shingles(docs)
-    order = np.argsort(common)
-    shared = docs.sparkSession.sparkContext.broadcast((common[order], order))
+    """``key``, ``n`` and ``shingle`` for the shingles of every document whose lists are merged."""
+    shared = docs.sparkSession.sparkContext.broadcast(list_lengths(docs))
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, ranks = shared.value
         for batch in parts(batches):
             rows = {}
             for own in shingle_sets(batch.column("text").to_pylist()):
-                key = set_key(own)
-                if not len(own) or key in rows:
-                    continue
-                merged = len(own) - -(-PERCENT * len(own) // 100) + 1
-                if len(values):
-                    at = np.minimum(np.searchsorted(values, own), len(values) - 1)
-                    rank = np.where(values[at] == own, ranks[at] + 1, 0)
-                    own = own[np.argsort(rank, kind="stable")]
-                rows[key] = own[:merged].view(np.int64)
-            yield pa.RecordBatch.from_pydict({"key": pa.array(rows, pa.int64()), "shingles": pa.array(rows.values(), pa.list_(pa.int64()))})
+                if len(own) >= MATCHES and (key := set_key(own)) not in rows:
+                    rows[key] = len(own), short_lists(own, shared.value).view(np.int64)
+            yield pa.RecordBatch.from_pydict({
+                "key": pa.array(rows, pa.int64()), "n": pa.array([n for n, _ in rows.values()], pa.int32()),
+                "shingles": pa.array([s for _, s in rows.values()], pa.list_(pa.int64())),
+            })
 
-    return docs.select("text").mapInArrow(chosen, "key long, shingles array<long>").select("key", F.explode("shingles").alias("shingle"))
+    return docs.select("text").mapInArrow(chosen, "key long, n int, shingles array<long>").select("key", "n", F.explode("shingles").alias("shingle"))
 
 
 def _tested(test, *columns: str):
@@ -136,7 +151,7 @@ def _may_link(n: int, m: int, x: bytes, y: bytes) -> bool:
 
 def _overlap(x: bytes, y: bytes) -> bool:
     """Probe the larger set for every element of the smaller one."""
-    x, y = sorted((np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)), key=len)
+    x, y = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
     at = np.minimum(np.searchsorted(y, x), len(y) - 1)
     return enough(int((y[at] == x).sum()), len(x), len(y))
 
@@ -146,7 +161,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
     Words are runs of anything but white space, A-Z lower-cased.  A text of one to four words is one shingle; a null or empty text has none and
     links with nothing.  ``component_id`` is the smallest ``doc_id`` reachable by links, its own included.  Other columns are ignored.
-    Candidates are decided on 32 bits of each hash, so a wrong decision takes chance matches in a pair that lies exactly at the threshold.
+    Rows with the same ``doc_id`` each count as a document and give a row; a null ``doc_id`` is never the smallest.
     """
     docs = docs.select("doc_id", "text")
     sets = written(docs.mapInArrow(_summaries, "doc_id long, key long, n long, parity binary"), "shingle-sets")
@@ -154,13 +169,13 @@ def link_documents(docs: DataFrame) -> DataFrame:
         sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.any_value("n").alias("n"), F.any_value("parity").alias("parity")), "shingle-entries"
     )
     lists = _short_lists(docs).repartition("shingle")
-    heads = lists.groupBy("shingle").agg(F.min("key").alias("head"), F.max("key").alias("last")).where("head < last").drop("last")
-    lists = written(lists.join(heads, "shingle").distinct(), "short-lists")
+    several = lists.groupBy("shingle").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least < most").select("shingle")
+    lists = written(lists.join(several, "shingle").distinct(), "short-lists")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
-            low = [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in shingle_sets(batch.column("text").to_pylist())]
-            yield pa.RecordBatch.from_pydict({"key": batch.column("key"), "shingles": pa.array(low, pa.binary())})
+            sets = [s.tobytes() for s in shingle_sets(batch.column("text").to_pylist())]
+            yield pa.RecordBatch.from_pydict({"key": batch.column("key"), "shingles": pa.array(sets, pa.binary())})
 
     def linked(pairs: DataFrame) -> DataFrame:
         side = lambda df, to: df.select(*(F.col(c).alias(to if c == "key" else f"{c}_{to}") for c in df.columns))
@@ -174,20 +189,31 @@ def link_documents(docs: DataFrame) -> DataFrame:
             bounded.join(side(full, "a"), "a").join(side(full, "b"), "b").mapInArrow(_tested(_overlap, "shingles_a", "shingles_b"), "a long, b long"), "links"
         )
 
-    # First every entry meets the head of a list with which it shares most short lists.
-    first = lists.where("key != head").groupBy("key", "head").count().groupBy("key").agg(F.max_by("head", F.struct("count", "head")).alias("head"))
-    links = linked(first.select(F.col("key").alias("a"), F.col("head").alias("b")))
+    def placed_in(found: DataFrame | None, turn: int) -> DataFrame:
+        """The short lists with each entry's component, the list's head and whether the entry is outside the head's component.
+
+        Each turn has other heads, as two near copies of one text can link with a third and not with each other.
+        """
+        rows = lists.withColumn("component", F.col("key")) if found is None else (
+            lists.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+        )
+        heads = rows.groupBy("shingle").agg(F.min(F.struct("component", F.xxhash64("key", F.lit(turn)).alias("place"), "key")).alias("head"))
+        return rows.join(heads, "shingle").select("shingle", "key", "n", "component", F.col("head.key").alias("head"), (F.col("component") != F.col("head.component")).alias("outside"))
+
     # A link still to be found joins two components, so one of its ends is outside the component of the list's head.
-    found = connected_components(links)
-    of = lambda name, to: found.select(F.col("node").alias(name), F.col("component").alias(to))
-    placed = (
-        lists.join(of("key", "component"), "key", "left").join(of("head", "head_component"), "head", "left")
-        .select("shingle", "key", F.coalesce("component", "key").alias("component"), F.coalesce("head_component", "head").alias("head_component"))
-    )
-    outside = placed.where("component != head_component").select("shingle", F.col("key").alias("other"), F.col("component").alias("other_component"))
+    # In each turn those ends meet the head with which they share most short lists.
+    placed, links = placed_in(None, 0), None
+    for turn in range(1, TURNS + 1):
+        shared = placed.where("outside").groupBy("key", "head").count().where(F.col("count") >= MATCHES)
+        new = linked(shared.groupBy("key").agg(F.max_by("head", F.struct("count", "head")).alias("head")).select(F.col("key").alias("a"), F.col("head").alias("b")))
+        links = new if links is None else links.union(new)
+        placed = placed_in(connected_components(links), turn)
+    others = placed.where("outside").select("shingle", F.col("key").alias("other"), F.col("n").alias("m"), F.col("component").alias("other_component"))
+    # Of two ends outside, only one brings the pair, so that each common list counts once.
+    met = (F.col("component") != F.col("other_component")) & (~F.col("outside") | (F.col("other") < F.col("key")))
     rest = (
-        outside.join(placed, "shingle").where("component != other_component")
-        .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+        others.join(placed, (others["shingle"] == placed["shingle"]) & met & (100 * F.least("n", "m") >= PERCENT * F.greatest("n", "m")))
+        .groupBy(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).count().where(F.col("count") >= MATCHES).drop("count")
     )
     groups = connected_components(links.union(linked(rest)))
     grouped = sets.join(groups, F.col("key") == F.col("node"), "left").withColumn("group", F.when(F.col("n") > 0, F.coalesce("component", "key")))

@@ -51,7 +51,8 @@ def smallest(ids, linked):
     return label
 
 
-def test_similar_documents(docs, texts):
+def linked_groups(texts):
+    """Set size and smallest reachable id of each text, with all pairs compared."""
     sets = {}
     for i, t in texts.items():
         w = WORDS.findall(t.lower())
@@ -59,8 +60,25 @@ def test_similar_documents(docs, texts):
     linked = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     groups = smallest(sets, linked)
     assert linked
+    return {i: (len(sets[i]), groups[i]) for i in sets}
+
+
+def test_similar_documents(docs, texts):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.link_documents(docs).collect()}
-    assert got == {i: (len(sets[i]), groups[i]) for i in sets}
+    assert got == linked_groups(texts)
+
+
+def test_copies_that_link_only_through_others(spark):
+    # Invented copies of three texts with up to four edits each: pairs lie on both sides of the threshold.
+    draw = random.Random(4)
+    texts = {}
+    for i in range(120):
+        words = [f"w{i % 3}-{k}" for k in range(100)]
+        for _ in range(draw.randint(0, 4)):
+            words[draw.randrange(100)] = f"edit{draw.randrange(1000)}"
+        texts[i] = " ".join(words)
+    got = shingle_join.link_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == linked_groups(texts)
 
 
 def test_repeats(docs, texts):
