@@ -69,6 +69,14 @@ def mailbox(spark, extra=()):
     return spark.createDataFrame(rows, MAIL_DDL)
 
 
+def test_layout_becomes_a_pattern():
+    pattern, columns = A.layout_pattern("{bank} paid {amount} to {vpa} (Ref: {reference}) ... on {dd-MM-yy}", "A+B")
+    assert pattern == (
+        r"\QA+B\E\s+\Qpaid\E\s+\s*([\d,]+\.\d{2})\s+\Qto\E\s+(\S+?)\s*\Q(Ref:\E\s*(\d+)\Q)\E.*?\Qon\E\s+(\d{2}-\d{2}-\d{2})"
+    )
+    assert columns == ("amount", "vpa", "upi_ref", "date")
+
+
 def test_six_templates(spark):
     msgs = I.compact_messages(mailbox(spark), AS_OF, BANK, ZONE)
     rows = {r.id: r for r in msgs.collect()}
