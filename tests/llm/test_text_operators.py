@@ -224,6 +224,17 @@ def test_pages(spark):
     assert (got[20].text, got[20].n_chars, got[21].text) == ("", 0, "") and len(got) == 10
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='content-sidebar-wrap'><article><p>Long read</article></div>", "Long read"),
+    ("<div id=page class='no-sidebar'><article><p>Long read</article></div>", "Long read"),
+    ("<div class='sidebar-right'>Links<main>Long read</main></div>", "Long read"),
+    ("<article class='post comments-open'><div class='entry-header'><h1>Title</h1></div><p>Text<div class='ad'>Buy</div></article>", "Title\nText"),
+    ("<div class='comments'><article>Nice</article></div><div class='site-footer'>Imprint</div>", ""),
+])
+def test_an_article_counts_more_than_the_names_around_it(page, text):
+    assert pages.marked_text(pages.page_blocks(page)) == text
+
+
 def test_repeats_are_counted_over_all_pages_of_a_host(spark):
     # Invented pages: the notice stands on three of 1200 pages of a host, and a second one on two pages and a copy of one.
     # The word after the notice is the same on all three, so it lies in a repeated run too.
