@@ -21,9 +21,12 @@ LEAST_CERTAINTY = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or of uncertain language; fill in a missing ``lang``."""
     model = language.fit_languages(docs, F.lit(True))
-    found = language.identify_languages(docs, model, *docs.columns)
+    # The columns travel under other names, as documents may have a column called like one of the results.
+    names = {c: f"given_{i}" for i, c in enumerate(docs.columns)}
+    found = language.identify_languages(docs.select("text", *(F.col(c).alias(name) for c, name in names.items())), model, *names.values())
     kept = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    filled = {"lang": F.coalesce(names["lang"], "lang_pred")}
+    return kept.select(*(filled.get(c, F.col(name)).alias(c) for c, name in names.items()))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
