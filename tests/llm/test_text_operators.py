@@ -277,6 +277,18 @@ def test_languages_without_letters_or_labels(spark):
     assert {r.lang_pred for r in language.identify_languages(rows, model).collect()} == {"und"}
 
 
+def test_language_stage_keeps_columns_named_like_its_results(spark):
+    # Invented sentences in two languages; one row lacks its label and one has no letters.
+    said = {"en": "the house and the garden are near the river", "de": "das Haus und der Garten sind nahe am Fluss"}
+    rows = [(i, f"{said[lang]} {i}", lang, 7.0, "mine") for i, lang in enumerate(["en", "de"] * 40)]
+    rows += [(100, said["de"], None, None, "mine"), (101, "12 34", "en", 7.0, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, lang_pred string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    got = {r.doc_id: tuple(r) for r in kept.collect()}
+    assert kept.columns == docs.columns and 101 not in got
+    assert got[100] == (100, said["de"], "de", None, "mine") and all(got[r[0]] == r for r in rows[:80])
+
+
 def test_a_language_of_copies_is_learned(spark):
     # Two invented texts in a language of their own, each many times, among many different ones of another.
     from pyspark.sql import functions as F
