@@ -31,10 +31,12 @@ from .tokens import encode, grouped, mix, powers, running_sum
 
 WINDOW = 50
 TRIGGER = 20
+#: Bits of a trigger's hash.  The smallest hashes crowd together: at 32 bits most phrases of a few GB would share a trigger by chance, and travel to be compared.
+TRIGGER_BITS = 48
 #: Documents whose phrases a task holds at once.
 BATCH = 1500
 
-_PHRASES = pa.schema([("trigger", pa.uint32()), ("phrase", pa.uint64()), ("doc_id", pa.int64()), ("known", pa.bool_())])
+_PHRASES = pa.schema([("trigger", pa.uint64()), ("phrase", pa.uint64()), ("doc_id", pa.int64()), ("known", pa.bool_())])
 _FOUND = pa.schema([("doc_id", pa.int64()), ("phrase", pa.uint64()), ("offset", pa.int32())])
 _TEXTS = pa.schema([("doc_id", pa.int64()), ("phrase", pa.uint64()), ("text", pa.binary())])
 #: Offsets that stand for a whole repeated phrase, and for one to be compared window by window.
@@ -43,14 +45,14 @@ WHOLE, OPEN = -1, -2
 
 def phrases(texts: Sequence[bytes]) -> tuple[np.ndarray, ...]:
     """All phrases of some texts: number of the text, first and last window start in it, trigger, phrase hash."""
-    found = [[np.zeros(0, t)] for t in (np.int64, np.int64, np.int64, np.uint32, np.uint64)]
+    found = [[np.zeros(0, t)] for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64)]
     for first, last in grouped(texts):
         data = np.frombuffer(b"".join(texts[first:last]), np.uint8)
         if len(data) < WINDOW:
             continue
         total, down = running_sum(data), powers(len(data))[1]
         low = (total[TRIGGER:] - total[:-TRIGGER]) * down[: len(data) - TRIGGER + 1]
-        low = (((low ^ (low >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32)).astype(np.uint32)
+        low = ((low ^ (low >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - TRIGGER_BITS)
         width, size = WINDOW - TRIGGER + 1, 1
         while size < width:
             step = min(size, width - size)
@@ -84,8 +86,7 @@ def _first_of(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _trigger_place(triggers: np.ndarray, places: int) -> np.ndarray:
     """Triggers are the smallest of many hashes, so they are hashed again to spread evenly."""
-    spread = triggers.astype(np.uint32) * np.uint32(0x9E3779B1)
-    return (spread.astype(np.uint64) * np.uint64(places) >> np.uint64(32)).astype(np.int64)
+    return ((mix(triggers) >> np.uint64(32)) * np.uint64(places) >> np.uint64(32)).astype(np.int64)
 
 
 def _document_place(docs: np.ndarray, places: int) -> np.ndarray:
@@ -179,7 +180,7 @@ def _open_phrases(places: int):
                 texts.append(raw[0][a[i]: b[i] + WINDOW])
                 place.append(trigger[i])
         rows = pa.table([pa.array(docs, pa.int64()), pa.array(keys, pa.uint64()), pa.array(texts, pa.binary())], schema=_TEXTS)
-        return pa.Table.from_batches(list(packed(rows, _trigger_place(np.array(place, np.uint32), places), "texts")), schema=_PARCELS)
+        return pa.Table.from_batches(list(packed(rows, _trigger_place(np.array(place, np.uint64), places), "texts")), schema=_PARCELS)
 
     return sent
 

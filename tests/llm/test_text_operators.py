@@ -95,6 +95,12 @@ def test_repeats(docs, texts):
     assert cut.columns == docs.columns and cut.count() == len(texts)
 
 
+def test_different_passages_do_not_share_a_trigger_by_chance():
+    # Random bytes: no two places are alike, so every phrase has a trigger of its own.
+    *_, trigger, key = repeats.phrases([random.Random(n).randbytes(1 << 20) for n in range(8)])
+    assert len(set(trigger.tolist())) == len(set(key.tolist())) == len(key)
+
+
 def test_null_and_repeated_ids_neither_vanish_nor_multiply(spark):
     # Invented words; the passage stands in three documents.
     draw = random.Random(5)
