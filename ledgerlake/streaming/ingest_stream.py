@@ -41,6 +41,8 @@ def _stream_path(spark: SparkSession, path: str) -> str:
 
 ACCEPTED = "stream_accepted"
 ACCEPTED_SCHEMA = "message_id string, ledger_id bigint, received_at timestamp"
+#: New mail that one micro-batch takes.  Each one reads the stored tables, so mail in many small files should not make many of them.
+BATCH_BYTES = 1 << 30
 #: Where the outcomes of each micro-batch are.
 JUDGED = "stream_judged"
 JUDGED_SCHEMA = "checkpoint string, epoch bigint, outcomes string"
@@ -105,16 +107,18 @@ def start_ingest_stream(
     as_of: dt.datetime = defaults.AS_OF,
     bank: str = defaults.BANK_NAME,
     zone: str = defaults.BANK_ZONE,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the stream; returns the ``StreamingQuery``."""
+    """Start the stream; returns the ``StreamingQuery``.
+
+    A micro-batch takes ``files_per_trigger`` new files, or, if that is not given, files of ``BATCH_BYTES`` in all.
+    """
     spark = store.spark
     source = table_path(store.source, "mail_messages")
     schema = spark.read.parquet(source).schema
-    messages = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(_stream_path(spark, source))
-    )
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    messages = spark.readStream.schema(schema).option(*limit).parquet(_stream_path(spark, source))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         own = (F.col("checkpoint") == checkpoint) & (F.col("epoch") == epoch_id)

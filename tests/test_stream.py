@@ -93,6 +93,16 @@ def test_stream_out_of_order_files_equal_batch(spark, tiny_dir):
     assert _log(TableStore(spark, src, root)) == _log(batch_store)
 
 
+def test_small_files_share_a_micro_batch(spark, tiny_dir):
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    for t in ("bank_txns", "mail_log"):
+        shutil.copy(os.path.join(tiny_dir, f"{t}.parquet"), os.path.join(src, f"{t}.parquet"))
+    spark.read.parquet(os.path.join(tiny_dir, "mail_messages.parquet")).repartition(5).write.parquet(os.path.join(src, "mail_messages.parquet"))
+    store = TableStore(spark, src, tempfile.mkdtemp(prefix="stream-store-"))
+    start_ingest_stream(store, f"{store.root}/_checkpoint").awaitTermination()
+    assert store.read(ingest_stream.JUDGED).count() == 1
+
+
 def test_stream_stopped_before_settling(spark, tiny_dir, monkeypatch):
     """A micro-batch that stops after its transactions and log rows are
     written still swaps in earlier messages when it runs again."""
