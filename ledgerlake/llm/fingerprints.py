@@ -144,7 +144,7 @@ def close_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = RADI
     flips = F.array(F.lit(0).cast("long"), *(F.shiftleft(F.lit(1).cast("long"), i) for i in range(width)))
     wanted = keyed(queries, "query").select("query", "block", F.explode(F.transform(flips, lambda flip: F.col("bits").bitwiseXOR(flip))).alias("bits"))
     return (
-        wanted.join(keyed(prints, "fingerprint"), ["block", "bits"])
+        wanted.join(keyed(prints, "fingerprint").hint("merge"), ["block", "bits"])
         .where(bits_apart("query", "fingerprint") <= radius)
         .select("query", "fingerprint").distinct()
     )
@@ -156,6 +156,7 @@ def compare_edits(docs: DataFrame, blocks: int | None = None) -> DataFrame:
     The edited copy has its last third replaced by the start of the next document in descending ``doc_id`` order (the first follows the last).
     Null texts count as empty; equal texts get equal fingerprints; other columns are ignored; an empty table gives no rows.
     ``n_close`` is the number of documents, itself included, within ``RADIUS`` bits; documents whose id is divisible by 20 are the queries, others have null.
+    The joins are merge joins, as every side grows with the documents and a broadcast would pass through the driver.
     """
     spark = docs.sparkSession
     blocks = blocks or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -165,12 +166,12 @@ def compare_edits(docs: DataFrame, blocks: int | None = None) -> DataFrame:
     distinct = prints.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"))
     queries = prints.where("doc_id % 20 = 0").select("fingerprint").distinct()
     close = (
-        close_fingerprints(queries, distinct).join(distinct, "fingerprint")
+        close_fingerprints(queries, distinct).join(distinct.hint("merge"), "fingerprint")
         .groupBy(F.col("query").alias("fingerprint")).agg(F.sum("n").alias("n_close"))
     )
     share = lambda a, b: 1 - bits_apart(a, b) / F.lit(float(BITS))
     return (
-        prints.join(following, "next_id", "left").join(close, "fingerprint", "left")
+        prints.join(following.hint("merge"), "next_id", "left").join(close.hint("merge"), "fingerprint", "left")
         .select(
             "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
             share("fingerprint", "edited_fingerprint").alias("near_edited"),

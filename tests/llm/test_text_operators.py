@@ -133,6 +133,12 @@ def test_fingerprints(docs, texts):
         assert got[i].n_close == (close if i % 20 == 0 else None)
 
 
+def test_fingerprints_are_not_joined_through_the_driver(docs, capsys):
+    fingerprints.compare_edits(docs, blocks=4).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_close_search_finds_copies_with_one_edited_word(spark):
     # Invented words: 100 texts, each with a copy in which one of 500 words differs.
     draw = random.Random(3)
