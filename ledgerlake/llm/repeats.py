@@ -107,7 +107,8 @@ def _parse(places: int):
             trigger, key, docs, first = trigger[once], key[once], docs[once], first[once]
             place = np.where(first, _trigger_place(trigger, places), _document_place(docs, places))
             order = np.argsort(docs, kind="stable")
-            table = pa.table([trigger[order], key[order], docs[order], ~first[order]], schema=_PHRASES)
+            # A known repeat needs no trigger any more.
+            table = pa.table([np.where(first, trigger, 0)[order], key[order], docs[order], ~first[order]], schema=_PHRASES)
             yield from packed(table, place[order], "phrases")
 
     return parsed
