@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -116,8 +116,16 @@ def short_lists(own: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return own[np.argsort(lengths[(own & np.uint64(PLACES - 1)).astype(np.int64)], kind="stable")[:merged]]
 
 
+def among_shortest(n: Column, place: Column, m: Column) -> Column:
+    """Whether a list counts for a pair of sets of n and m shingles, from its place in the order of the first one's lists.
+
+    All sets have their lists in the same order.  Two that link share so many that ``MATCHES`` are among the shortest of each; the closer the sizes, the fewer lists that takes.
+    """
+    return place < n - F.ceil(PERCENT * (n + m) / (100 + PERCENT)) + MATCHES
+
+
 def _short_lists(docs: DataFrame) -> DataFrame:
-    """``key``, ``n`` and ``shingle`` for the shingles of every document whose lists are merged."""
+    """``key``, ``n``, ``place`` and ``shingle`` for the shingles of every document whose lists are merged, the shortest list at place 0."""
     shared = docs.sparkSession.sparkContext.broadcast(list_lengths(docs))
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +139,7 @@ def _short_lists(docs: DataFrame) -> DataFrame:
                 "shingles": pa.array([s for _, s in rows.values()], pa.list_(pa.int64())),
             })
 
-    return docs.select("text").mapInArrow(chosen, "key long, n int, shingles array<long>").select("key", "n", F.explode("shingles").alias("shingle"))
+    return docs.select("text").mapInArrow(chosen, "key long, n int, shingles array<long>").select("key", "n", F.posexplode("shingles").alias("place", "shingle"))
 
 
 def _tested(test, *columns: str):
@@ -171,6 +179,9 @@ def link_documents(docs: DataFrame) -> DataFrame:
     lists = _short_lists(docs).repartition("shingle")
     several = lists.groupBy("shingle").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least < most").select("shingle")
     lists = written(lists.join(several, "shingle").distinct(), "short-lists")
+    # Of near copies, the one with the fewest edits shares its lists with the most others, and links with the most.
+    common = lists.join(lists.groupBy("shingle").count(), "shingle").groupBy("key").agg(F.sum("count").alias("common"))
+    lists = written(lists.join(common, "key"), "short-lists")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
@@ -192,13 +203,16 @@ def link_documents(docs: DataFrame) -> DataFrame:
     def placed_in(found: DataFrame | None, turn: int) -> DataFrame:
         """The short lists with each entry's component, the list's head and whether the entry is outside the head's component.
 
-        Each turn has other heads, as two near copies of one text can link with a third and not with each other.
+        The head is the member of the list's first component that has most in common with others.  Later turns mix that with chance,
+        as two near copies of one text can link with a third and not with each other.
         """
         rows = lists.withColumn("component", F.col("key")) if found is None else (
             lists.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
         )
-        heads = rows.groupBy("shingle").agg(F.min(F.struct("component", F.xxhash64("key", F.lit(turn)).alias("place"), "key")).alias("head"))
-        return rows.join(heads, "shingle").select("shingle", "key", "n", "component", F.col("head.key").alias("head"), (F.col("component") != F.col("head.component")).alias("outside"))
+        order = -F.col("common") if found is None else -F.col("common") * (1 + F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(1000)) / 1000)
+        first = F.lit(0) if found is None else F.col("component")
+        heads = rows.groupBy("shingle").agg(F.min_by(F.struct("component", "key"), F.struct(first, order, "key")).alias("head"))
+        return rows.join(heads, "shingle").select("shingle", "key", "n", "place", "component", F.col("head.key").alias("head"), (F.col("component") != F.col("head.component")).alias("outside"))
 
     # A link still to be found joins two components, so one of its ends is outside the component of the list's head.
     # In each turn those ends meet the head with which they share most short lists.
@@ -208,12 +222,14 @@ def link_documents(docs: DataFrame) -> DataFrame:
         new = linked(shared.groupBy("key").agg(F.max_by("head", F.struct("count", "head")).alias("head")).select(F.col("key").alias("a"), F.col("head").alias("b")))
         links = new if links is None else links.union(new)
         placed = placed_in(connected_components(links), turn)
-    others = placed.where("outside").select("shingle", F.col("key").alias("other"), F.col("n").alias("m"), F.col("component").alias("other_component"))
+    others = placed.where("outside").select("shingle", F.col("key").alias("other"), F.col("n").alias("m"), F.col("place").alias("other_place"), F.col("component").alias("other_component"))
     # Of two ends outside, only one brings the pair, so that each common list counts once.
     met = (F.col("component") != F.col("other_component")) & (~F.col("outside") | (F.col("other") < F.col("key")))
+    n, m = F.col("n"), F.col("m")
+    met &= (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & among_shortest(n, F.col("place"), m) & among_shortest(m, F.col("other_place"), n)
     rest = (
-        others.join(placed, (others["shingle"] == placed["shingle"]) & met & (100 * F.least("n", "m") >= PERCENT * F.greatest("n", "m")))
-        .groupBy(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).count().where(F.col("count") >= MATCHES).drop("count")
+        others.join(placed, (others["shingle"] == placed["shingle"]) & met)
+        .groupBy(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).count().where(f"count >= {MATCHES}").drop("count")
     )
     groups = connected_components(links.union(linked(rest)))
     grouped = sets.join(groups, F.col("key") == F.col("node"), "left").withColumn("group", F.when(F.col("n") > 0, F.coalesce("component", "key")))

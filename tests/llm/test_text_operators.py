@@ -81,6 +81,21 @@ def test_copies_that_link_only_through_others(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == linked_groups(texts)
 
 
+def test_near_copies_first_meet_the_one_that_links_with_most(spark, monkeypatch):
+    # A made-up text and copies with two other words each: they link with the text, but not with each other.
+    draw, tables = random.Random(4), []
+    text = [f"w{i}" for i in range(150)]
+    rows = [(0, " ".join(text))]
+    for i in range(1, 60):
+        a, b = draw.randrange(5, 70), draw.randrange(80, 145)
+        rows.append((i, " ".join([*text[:a], f"x{i}", *text[a + 1: b], f"y{i}", *text[b + 1:]])))
+    write = shingle_join.written
+    monkeypatch.setattr(shingle_join, "written", lambda df, name: tables.append((name, write(df, name))) or tables[-1][1])
+    got = shingle_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 60 and {r.component_id for r in got} == {0}
+    assert next(df for name, df in tables if name == "links").count() == 59
+
+
 def test_repeats(docs, texts):
     seen, want = set(), {}
     for i in sorted(texts):
