@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .tables import written
 
 WIDTH_BITS = 15
 WIDTH = 1 << WIDTH_BITS
@@ -90,6 +91,7 @@ def train_ftrl(rows: Sequence[tuple[np.ndarray, np.ndarray, int]], classes: int,
 
     for _ in range(epochs):
         for at, x, y in rows:
+            x = x.astype(float)
             w = weights(z[at], n[at])
             error = softmax(x @ w)
             error[y] -= 1
@@ -145,14 +147,17 @@ def fit_languages(docs: DataFrame, usable: Column, per_language: int = SAMPLE_PE
             rows = [tfidf(t, idf) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_pydict({
                 "lang": batch.column("lang"), "place": batch.column("place"),
-                "at": [at.astype(np.int32).tobytes() for at, _ in rows], "x": [x.astype(np.float32).tobytes() for _, x in rows],
+                "at": [at.astype(np.uint16).tobytes() for at, _ in rows], "x": [x.astype(np.float32).tobytes() for _, x in rows],
             })
 
     chosen = usable_docs.withColumn("place", place).where(F.col("place") < share[F.col("lang")])
-    sample = chosen.groupBy("lang", "place").agg(F.any_value("text").alias("text")).mapInArrow(sampled, schema)
+    # Written first, the sample is made by all tasks at once and then read a part at a time.
+    sample = written(chosen.groupBy("lang", "place").agg(F.any_value("text").alias("text")).mapInArrow(sampled, schema), "language-sample")
     found: dict[str, list] = {lang: [] for lang in languages}
-    for r in sorted(sample.collect(), key=lambda r: r["place"]):
-        found[r["lang"]].append((r["place"], np.frombuffer(r["at"], np.int32), np.frombuffer(r["x"], np.float32).astype(float)))
+    for r in sample.toLocalIterator():
+        found[r["lang"]].append((r["place"], np.frombuffer(r["at"], np.uint16), np.frombuffer(r["x"], np.float32)))
+    for own in found.values():
+        own.sort(key=lambda row: row[0])
     # A fifth of each language's texts is held back; a language with fewer than five has none to spare.
     held, rows = [], []
     for y, lang in enumerate(languages):
@@ -161,7 +166,7 @@ def fit_languages(docs: DataFrame, usable: Column, per_language: int = SAMPLE_PE
         times = max(1, min(per_language, counts[lang]) // max(1, len(own)))
         rows += [((p * 997 + i * 0.6180339887) % 1, y, at, x) for p, at, x in own[spare:] for i in range(times)]
     weights = train_ftrl([(at, x, y) for _, y, at, x in sorted(rows, key=lambda r: r[:2])], len(languages))
-    logits = np.array([x @ weights[at] for at, x, _ in held]).reshape(len(held), len(languages))
+    logits = np.array([x.astype(float) @ weights[at] for at, x, _ in held]).reshape(len(held), len(languages))
     return LanguageModel(languages, idf, weights, fit_temperature(logits, np.array([y for *_, y in held], int)))
 
 

@@ -329,6 +329,17 @@ def test_a_language_of_copies_is_learned(spark):
     assert {tuple(r) for r in found} == {(False, "aa", 600), (True, "mm", 600)}
 
 
+def test_the_language_sample_is_kept_small(spark, monkeypatch):
+    # Made-up texts; the sample stays in memory for the whole fit.
+    from pyspark.sql import functions as F
+
+    fit, seen = language.train_ftrl, []
+    monkeypatch.setattr(language, "train_ftrl", lambda rows, classes: seen.extend(rows) or fit(rows, classes))
+    docs = spark.createDataFrame([(i, f"made up text {i}", "aa") for i in range(20)], "doc_id long, text string, lang string")
+    language.fit_languages(docs, F.lit(True))
+    assert len(seen) >= 16 and all(at.itemsize + x.itemsize <= 6 for at, x, _ in seen)
+
+
 def test_quality_on_held_out_rows(spark, sf_dir):
     rows = quality.document_quality(spark, sf_dir).join(spark.read.parquet(f"{sf_dir}/labels.parquet"), "doc_id").where("held_out").collect()
     assert sum(r.quality == r.predicted for r in rows) >= 0.9 * len(rows) and all(0 <= r.score <= 1 for r in rows)
